@@ -19,44 +19,47 @@ ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 APP_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
 def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column,
               second: Column) -> Column:
     in_range = (hour < 24) & (minute < 60) & (second < 60)
     return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+def _fixed(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
+
+
 def parse_vendor_time(text: Column) -> Column:
-    """MM-dd-yyyy HH:mm:ss as timestamp_ntz, null unless it matches exactly and is real."""
-    p = VENDOR_TIME
+    """MM-dd-yyyy HH:mm:ss as timestamp_ntz, null unless it matches exactly and is real.
+
+    One pattern test, then fixed-position substrings: cheaper than a capture
+    per field on a feed of billions of rows.
+    """
     return F.when(
-        text.rlike(p),
-        _assemble(_part(text, p, 3), _part(text, p, 1), _part(text, p, 2),
-                  _part(text, p, 4), _part(text, p, 5), _part(text, p, 6)),
+        text.rlike(VENDOR_TIME),
+        _assemble(_fixed(text, 7, 4), _fixed(text, 1, 2), _fixed(text, 4, 2),
+                  _fixed(text, 12, 2), _fixed(text, 15, 2), _fixed(text, 18, 2)),
     )
 
 
 def parse_iso_time(text: Column) -> Column:
     """yyyy-MM-dd HH:mm:ss as timestamp_ntz, null unless it matches exactly and is real."""
-    p = ISO_TIME
     return F.when(
-        text.rlike(p),
-        _assemble(_part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-                  _part(text, p, 4), _part(text, p, 5), _part(text, p, 6)),
+        text.rlike(ISO_TIME),
+        _assemble(_fixed(text, 1, 4), _fixed(text, 6, 2), _fixed(text, 9, 2),
+                  _fixed(text, 12, 2), _fixed(text, 15, 2), _fixed(text, 18, 2)),
     )
 
 
 def parse_app_time(text: Column) -> Column:
     """M/d/yyyy H:mm[:ss] as timestamp_ntz, null unless it matches and is real."""
-    p = APP_TIME
-    second = F.coalesce(_part(text, p, 6), F.lit(0))
+    parts = F.split(text, "[/ :]")
+    second = F.coalesce(F.get(parts, 5).cast("int"), F.lit(0))
     return F.when(
-        text.rlike(p),
-        _assemble(_part(text, p, 3), _part(text, p, 1), _part(text, p, 2),
-                  _part(text, p, 4), _part(text, p, 5), second),
+        text.rlike(APP_TIME),
+        _assemble(F.get(parts, 2).cast("int"), F.get(parts, 0).cast("int"),
+                  F.get(parts, 1).cast("int"), F.get(parts, 3).cast("int"),
+                  F.get(parts, 4).cast("int"), second),
     )
 
 

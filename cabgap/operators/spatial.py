@@ -7,13 +7,17 @@ lot box, grown by the reach, is exploded into the ``cell``-foot cells it
 covers, each point falls in exactly one cell, and the exact box test runs on
 the joined pairs. No pair appears twice and there is no nested loop.
 
-Matching works on distinct coordinates: identical points (re-sent rows,
-hub stands) are matched once, and callers join the result back to their rows
-or to pre-aggregated counts. Skewed cells are left to AQE's skew-join split.
+Points are first grouped by the columns the caller keeps plus their
+coordinates, with a count of identical rows, so re-sent rows are matched
+once and the count carries their multiplicity. Each group's candidates meet
+in one task, so picking the nearest needs no join back to the points. A hot
+cell (a transport hub) is left to AQE's skew-join split of the point side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,22 +89,32 @@ def lot_cells(lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
     def span(lo: str, hi: str) -> Column:
         return F.sequence(F.floor((F.col(lo) - reach) / cell), F.floor((F.col(hi) + reach) / cell))
 
+    # Hash-partitioned by cell into the session's shuffle partitions: under a
+    # sort-merge join this is the join's own distribution (no extra shuffle);
+    # when the points are the broadcast side it spreads the CPU-heavy distance
+    # work over all tasks. The explicit count keeps AQE from coalescing a
+    # byte-small but compute-heavy shuffle into one task.
+    parts = int(lots_xy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (lots_xy.where(F.col("xmin").isNotNull())
             .select("bbl", "feature_no", "xmin", "ymin", "xmax", "ymax", "polys",
                     F.explode(span("xmin", "xmax")).alias("cx"))
-            .select("*", F.explode(span("ymin", "ymax")).alias("cy")))
+            .select("*", F.explode(span("ymin", "ymax")).alias("cy"))
+            .repartition(parts, "cx", "cy"))
+
 
+def candidate_pairs(points_xy: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
+                    cell: float = DEFAULT_CELL_FT, how: str = "inner") -> DataFrame:
+    """(point, lot) pairs whose boxes meet, from points carrying x and y.
 
-def candidate_pairs(coords_xy: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
-                    cell: float = DEFAULT_CELL_FT) -> DataFrame:
-    """(point, lot) pairs whose boxes meet, from points carrying x and y."""
-    pts = coords_xy.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)})
+    With ``how='left'`` points without any candidate stay, with null lot columns.
+    """
+    pts = points_xy.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)})
     cells = lot_cells(lots_xy, reach, cell)
-    x, y = F.col("x"), F.col("y")
-    return (pts.join(cells, ["cx", "cy"], "inner")
-            .where((F.col("xmin") <= x + reach) & (F.col("xmax") >= x - reach)
-                   & (F.col("ymin") <= y + reach) & (F.col("ymax") >= y - reach))
-            .drop("cx", "cy"))
+    x, y = pts["x"], pts["y"]
+    cond = ((pts["cx"] == cells["cx"]) & (pts["cy"] == cells["cy"])
+            & (cells["xmin"] <= x + reach) & (cells["xmax"] >= x - reach)
+            & (cells["ymin"] <= y + reach) & (cells["ymax"] >= y - reach))
+    return pts.join(cells, cond, how).drop(pts["cx"]).drop(pts["cy"]).drop("cx", "cy")
 
 
 def _crosses(e: Column, x: Column, y: Column) -> Column:
@@ -124,54 +138,79 @@ def _segment_dist2(e: Column, x: Column, y: Column) -> Column:
 def distance_to_lot(polys: Column, x: Column, y: Column) -> Column:
     """0 inside a polygon (inside its outer ring and in none of its holes), else the
     least distance to any edge of any ring."""
-    inside = F.exists(polys, lambda es: (F.size(F.filter(es, lambda e: _crosses(e, x, y))) % 2) == 1)
-    nearest2 = F.array_min(F.transform(F.flatten(polys), lambda e: _segment_dist2(e, x, y)))
+    # aggregate() folds without building intermediate arrays.
+    inside = F.exists(polys, lambda es: F.aggregate(
+        es, F.lit(0), lambda acc, e: acc + F.when(_crosses(e, x, y), 1).otherwise(0)) % 2 == 1)
+    nearest2 = F.aggregate(F.flatten(polys), F.lit(float("inf")),
+                           lambda acc, e: F.least(acc, _segment_dist2(e, x, y)))
     return F.when(inside, F.lit(0.0)).otherwise(F.sqrt(nearest2))
 
 
-def nearest_lots(coords: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
-                 cell: float = DEFAULT_CELL_FT, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """For each distinct finite (lon, lat), its nearest candidate lot.
+def counted_points(points: DataFrame, keep: Sequence[str], lon: str = "lon",
+                   lat: str = "lat") -> DataFrame:
+    """Finite points grouped by (keep, lon, lat), with ``n`` identical rows each.
 
-    Returns lon, lat, bbl, feature_no, distance_ft. The least distance wins;
-    ties go to the smaller feature_no. A candidate matches however far its
-    shape is (the search is box against box). Points without candidates do
-    not appear.
+    Partial aggregation combines re-sent rows and hot keys map-side, and the
+    match below runs once per group instead of once per row.
     """
-    distinct = (coords.select(lon, lat)
-                .where(is_finite(F.col(lon)) & is_finite(F.col(lat))).distinct())
-    pairs = candidate_pairs(project_points(distinct, lon, lat), lots_xy, reach, cell)
-    scored = pairs.select(lon, lat, "bbl", "feature_no",
+    located = points.where(is_finite(F.col(lon)) & is_finite(F.col(lat)))
+    return located.groupBy(*keep, lon, lat).agg(F.count(F.lit(1)).alias("n"))
+
+
+def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
+                  reach: float = DEFAULT_REACH_FT, cell: float = DEFAULT_CELL_FT,
+                  lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Nearest lot of each (keep, lon, lat) group: keep, lon, lat, n, bbl, feature_no,
+    distance_ft.
+
+    The least distance wins; ties go to the smaller feature_no. A candidate
+    matches however far its shape is, since the search is box against box.
+    Groups without a candidate do not appear.
+    """
+    keep = list(keep)
+    pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
+    pairs = candidate_pairs(pre, lots_xy, reach, cell)
+    scored = pairs.select(*keep, lon, lat, "n", "bbl", "feature_no",
                           distance_to_lot(F.col("polys"), F.col("x"), F.col("y")).alias("d"))
-    best = scored.groupBy(lon, lat).agg(
-        F.min(F.struct("d", "feature_no", "bbl")).alias("best"))
-    return best.select(lon, lat, F.col("best.bbl").alias("bbl"),
+    best = scored.groupBy(*keep, lon, lat).agg(
+        F.max("n").alias("n"), F.min(F.struct("d", "feature_no", "bbl")).alias("best"))
+    return best.select(*keep, lon, lat, "n", F.col("best.bbl").alias("bbl"),
                        F.col("best.feature_no").alias("feature_no"),
                        F.col("best.d").alias("distance_ft"))
 
 
-def match_nearest(points: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
-                  cell: float = DEFAULT_CELL_FT, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Each point row with its nearest lot (bbl, feature_no, distance_ft); unmatched dropped."""
-    best = nearest_lots(points, lots_xy, reach, cell, lon, lat)
-    return points.join(best, [lon, lat], "inner")
+def _expand(df: DataFrame) -> DataFrame:
+    """Back to one row per original row: each group repeated n times."""
+    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("copy", "n")
+
+
+def match_nearest(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
+                  reach: float = DEFAULT_REACH_FT, cell: float = DEFAULT_CELL_FT,
+                  lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Each point row (its ``keep`` columns and coordinates) with its nearest lot;
+    repeated rows stay repeated, unmatched rows drop out."""
+    return _expand(match_counted(points, lots_xy, keep, reach, cell, lon, lat))
 
 
-def candidate_lots(points: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
-                   cell: float = DEFAULT_CELL_FT, lon: str = "lon", lat: str = "lat") -> DataFrame:
+def candidate_lots(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
+                   reach: float = DEFAULT_REACH_FT, cell: float = DEFAULT_CELL_FT,
+                   lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Each point row paired with every candidate lot (bbl, feature_no)."""
-    distinct = (points.select(lon, lat)
-                .where(is_finite(F.col(lon)) & is_finite(F.col(lat))).distinct())
-    pairs = (candidate_pairs(project_points(distinct, lon, lat), lots_xy, reach, cell)
-             .select(lon, lat, "bbl", "feature_no"))
-    return points.join(pairs, [lon, lat], "inner")
-
-
-def unmatched_points(points: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
-                     cell: float = DEFAULT_CELL_FT, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Point rows with no candidate lot at all."""
-    distinct = (points.select(lon, lat)
-                .where(is_finite(F.col(lon)) & is_finite(F.col(lat))).distinct())
-    matched = (candidate_pairs(project_points(distinct, lon, lat), lots_xy, reach, cell)
-               .select(lon, lat).distinct())
-    return points.join(matched, [lon, lat], "left_anti")
+    keep = list(keep)
+    pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
+    pairs = candidate_pairs(pre, lots_xy, reach, cell).select(*keep, lon, lat, "n", "bbl",
+                                                             "feature_no")
+    return _expand(pairs)
+
+
+def unmatched_points(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
+                     reach: float = DEFAULT_REACH_FT, cell: float = DEFAULT_CELL_FT,
+                     lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Point rows with no candidate lot at all, repeats kept."""
+    keep = list(keep)
+    pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
+    joined = candidate_pairs(pre, lots_xy, reach, cell, how="left")
+    lonely = (joined.groupBy(*keep, lon, lat).agg(F.max("n").alias("n"),
+                                                 F.count("bbl").alias("candidates"))
+              .where(F.col("candidates") == 0).drop("candidates"))
+    return _expand(lonely)

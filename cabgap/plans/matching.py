@@ -12,6 +12,9 @@ from cabgap.plans.feeds import VALID_PICKUPS_SQL
 from cabgap.sources import feeds
 
 
+PICKUP_KEEP = ["record_id", "fleet", "pickup_ts"]
+
+
 def lots_xy(spark: SparkSession, data_dir: str) -> DataFrame:
     (lots,) = inputs(spark, data_dir, "tax_lots")
     return spatial.project_lots(lots)
@@ -36,20 +39,20 @@ def project_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (pickup row, lot) pair whose boxes meet within the 200 ft search square."""
-    return (spatial.candidate_lots(valid_pickups(spark, data_dir), lots_xy(spark, data_dir))
-            .select("record_id", "fleet", "pickup_ts", "bbl", "feature_no"))
+    return (spatial.candidate_lots(valid_pickups(spark, data_dir), lots_xy(spark, data_dir),
+                                   PICKUP_KEEP).select("record_id", "fleet", "pickup_ts", "bbl", "feature_no"))
 
 
 def nearest_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid pickup row with its nearest lot and the distance to its shape."""
-    return (spatial.match_nearest(valid_pickups(spark, data_dir), lots_xy(spark, data_dir))
-            .select("record_id", "fleet", "pickup_ts", "bbl", "distance_ft"))
+    return (spatial.match_nearest(valid_pickups(spark, data_dir), lots_xy(spark, data_dir),
+                                  PICKUP_KEEP).select("record_id", "fleet", "pickup_ts", "bbl", "distance_ft"))
 
 
 def unmatched_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pickups with no lot inside the search square."""
-    return (spatial.unmatched_points(valid_pickups(spark, data_dir), lots_xy(spark, data_dir))
-            .select("record_id", "fleet", "pickup_ts", "lon", "lat"))
+    return (spatial.unmatched_points(valid_pickups(spark, data_dir), lots_xy(spark, data_dir),
+                                     PICKUP_KEEP).select("record_id", "fleet", "pickup_ts", "lon", "lat"))
 
 
 # DuckDB statements. The lot search is an all-pairs box test and the point in

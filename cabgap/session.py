@@ -22,6 +22,9 @@ def local_session(cores: int = 8, app: str = "cabgap", checkpoint_dir: str | Non
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Small local inputs still carry CPU-heavy geometry work: let AQE keep
+        # one partition per core instead of merging them by bytes.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
