@@ -93,9 +93,8 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str, accuracy: int = 1000
 
 TRIP_FEED_QUALITY_SQL = f"""
 WITH t AS (SELECT *, {vendor_ts_sql('pickup_time')} AS p, {vendor_ts_sql('dropoff_time')} AS d FROM taxi_trips),
-rep AS (SELECT vendor, fleet, sum(c - 1) AS repeated FROM (
-          SELECT vendor, fleet, count(*) AS c FROM taxi_trips GROUP BY ALL) GROUP BY vendor, fleet)
-SELECT vendor, fleet, count(*) AS n_rows, coalesce(max(rep.repeated), 0)::BIGINT AS repeated,
+rep AS (SELECT vendor, fleet, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM taxi_trips) GROUP BY vendor, fleet)
+SELECT vendor, fleet, count(*) AS n_rows, (count(*) - max(rep.distinct_rows))::BIGINT AS repeated,
        count(*) FILTER (WHERE p IS NULL) AS bad_pickup_time, count(*) FILTER (WHERE d IS NULL) AS bad_dropoff_time,
        count(*) FILTER (WHERE p IS NOT NULL AND d IS NOT NULL AND d < p) AS reversed,
        count(*) FILTER (WHERE p IS NOT NULL AND d IS NOT NULL AND d > p + INTERVAL 24 HOUR) AS over_24h,

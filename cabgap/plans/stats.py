@@ -73,9 +73,9 @@ def ratio_density(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements.
 _W = f"WITH {LOT_HOURS_CTES}, {LOT_DIMENSION_CTES}"
 
-RATIO_PERCENTILES_SQL = f"""{_W}
-SELECT p, quantile_cont(unmet_ratio, p) AS value FROM total_metrics, (SELECT unnest([0.66, 0.90, 0.95, 0.99]) AS p)
-WHERE unmet_ratio IS NOT NULL GROUP BY p"""
+RATIO_PERCENTILES_SQL = f"{_W} " + " UNION ALL ".join(
+    f"SELECT {p}::DOUBLE AS p, quantile_cont(unmet_ratio, {p}) AS value FROM total_metrics "
+    f"WHERE unmet_ratio IS NOT NULL HAVING count(*) > 0" for p in RATIO_PS)
 
 SUMMARY_STATS_BY_BUCKET_SQL = f"""{_W}, g AS (
   SELECT 'all' AS grp, unmet_ratio FROM total_metrics WHERE unmet_ratio IS NOT NULL

@@ -64,7 +64,7 @@ panel AS (SELECT c.hour_ts, isodow(c.hour_ts) - 1 AS day_of_week, yearweek(c.hou
           (SELECT sum(demand) FROM ch WHERE ch.hour_ts = c.hour_ts AND fleet = 'lpep')::BIGINT AS lpep_demand,
           (SELECT sum(free_minutes) FROM ch WHERE ch.hour_ts = c.hour_ts AND fleet = 'lpep')::BIGINT AS lpep_free
           FROM cal c),
-weekly AS (SELECT iso_year, iso_week, max(CAST(hour_ts AS DATE) + (6 - day_of_week)) AS week_label,
+weekly AS (SELECT iso_year, iso_week, max(CAST(hour_ts AS DATE) + CAST(6 - day_of_week AS INTEGER)) AS week_label,
            coalesce(sum(tpep_demand), 0)::BIGINT AS tpep_demand, coalesce(sum(tpep_free), 0)::BIGINT AS tpep_free,
            coalesce(sum(lpep_demand), 0)::BIGINT AS lpep_demand, coalesce(sum(lpep_free), 0)::BIGINT AS lpep_free
            FROM panel GROUP BY iso_year, iso_week),
