@@ -103,10 +103,12 @@ def lot_cells(lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
 
 
 def candidate_pairs(points_xy: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
-                    cell: float = DEFAULT_CELL_FT, how: str = "inner") -> DataFrame:
+                    cell: float = DEFAULT_CELL_FT, how: str = "inner",
+                    keep_cell: bool = False) -> DataFrame:
     """(point, lot) pairs whose boxes meet, from points carrying x and y.
 
     With ``how='left'`` points without any candidate stay, with null lot columns.
+    ``keep_cell`` keeps the point's grid cell as columns cx, cy.
     """
     pts = points_xy.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)})
     cells = lot_cells(lots_xy, reach, cell)
@@ -114,7 +116,8 @@ def candidate_pairs(points_xy: DataFrame, lots_xy: DataFrame, reach: float = DEF
     cond = ((pts["cx"] == cells["cx"]) & (pts["cy"] == cells["cy"])
             & (cells["xmin"] <= x + reach) & (cells["xmax"] >= x - reach)
             & (cells["ymin"] <= y + reach) & (cells["ymax"] >= y - reach))
-    return pts.join(cells, cond, how).drop(pts["cx"]).drop(pts["cy"]).drop("cx", "cy")
+    joined = pts.join(cells, cond, how).drop(cells["cx"]).drop(cells["cy"])
+    return joined if keep_cell else joined.drop("cx", "cy")
 
 
 def _crosses(e: Column, x: Column, y: Column) -> Column:
@@ -166,14 +169,31 @@ def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
     The least distance wins; ties go to the smaller feature_no. A candidate
     matches however far its shape is, since the search is box against box.
     Groups without a candidate do not appear.
+
+    Each candidate pair is exploded into its edges, so the crossing test and
+    the segment distance are plain codegen arithmetic. The three reductions
+    (per polygon: crossing parity and least distance; per lot: inside or
+    not; per point: the best lot) all group by keys that include the grid
+    cell and the point, so under either join strategy they reuse the join's
+    partitioning and add no shuffle.
     """
     keep = list(keep)
     pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
-    pairs = candidate_pairs(pre, lots_xy, reach, cell)
-    scored = pairs.select(*keep, lon, lat, "n", "bbl", "feature_no",
-                          distance_to_lot(F.col("polys"), F.col("x"), F.col("y")).alias("d"))
-    best = scored.groupBy(*keep, lon, lat).agg(
-        F.max("n").alias("n"), F.min(F.struct("d", "feature_no", "bbl")).alias("best"))
+    pairs = candidate_pairs(pre, lots_xy, reach, cell, keep_cell=True)
+    point_key = ["cx", "cy", *keep, lon, lat]
+    edges = (pairs.select(*point_key, "n", "x", "y", "bbl", "feature_no",
+                          F.posexplode("polys").alias("poly", "es"))
+             .select(*point_key, "n", "x", "y", "bbl", "feature_no", "poly",
+                     F.explode("es").alias("e")))
+    x, y, e = F.col("x"), F.col("y"), F.col("e")
+    per_poly = edges.groupBy(*point_key, "n", "bbl", "feature_no", "poly").agg(
+        F.sum(F.when(_crosses(e, x, y), 1).otherwise(0)).alias("crossings"),
+        F.min(_segment_dist2(e, x, y)).alias("d2"))
+    per_lot = per_poly.groupBy(*point_key, "n", "bbl", "feature_no").agg(
+        F.max(F.col("crossings") % 2).alias("inside"), F.min("d2").alias("d2"))
+    scored = per_lot.withColumn(
+        "d", F.when(F.col("inside") == 1, F.lit(0.0)).otherwise(F.sqrt("d2")))
+    best = scored.groupBy(*point_key, "n").agg(F.min(F.struct("d", "feature_no", "bbl")).alias("best"))
     return best.select(*keep, lon, lat, "n", F.col("best.bbl").alias("bbl"),
                        F.col("best.feature_no").alias("feature_no"),
                        F.col("best.d").alias("distance_ft"))

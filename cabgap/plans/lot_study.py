@@ -179,10 +179,11 @@ def top_supply_lots(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     long = long.select("bbl", "borough", "geometry", "m.segment", "m.free_minutes")
     top = L.top_per_group(long, ["segment", "borough"], "free_minutes", k)
     top = top.select("segment", "borough", F.col("rank").cast("int"), "bbl", "free_minutes", "geometry")
-    export_csv(top.select("segment", "borough", "rank", "bbl", "free_minutes",
-                          multipolygon_wkt(F.col("geometry")).alias("wkt")),
+    saved = write_and_read(spark, top, "top_supply_lots")
+    export_csv(saved.select("segment", "borough", "rank", "bbl", "free_minutes",
+                            multipolygon_wkt(F.col("geometry")).alias("wkt")),
                output_path(spark, "top_supply_lots_csv"))
-    return top
+    return saved
 
 
 def top_unmet_enriched_lots(spark: SparkSession, data_dir: str, min_demand: int = 233,
@@ -198,16 +199,17 @@ def top_unmet_enriched_lots(spark: SparkSession, data_dir: str, min_demand: int
 
 
 def map_layers_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lot outlines as WKT with free minutes, ratio and bucket; written as CSV with the
-    land-use label list beside it."""
+    """Lot outlines as WKT with free minutes, ratio and bucket; written as a table and
+    exported from it as CSV, with the land-use label list beside it."""
     e = enriched_totals(spark, data_dir)
     layer = e.select("bbl", "borough", multipolygon_wkt(F.col("geometry")).alias("wkt"),
                      "free_minutes", "unmet_ratio",
                      L.ratio_bucket(F.col("unmet_ratio")).alias("bucket"))
-    export_csv(layer, output_path(spark, "map_layer_csv"))
+    saved = write_and_read(spark, layer, "map_layer")
+    export_csv(saved, output_path(spark, "map_layer_csv"))
     (codes,) = inputs(spark, data_dir, "land_use_codes")
     export_csv(codes.select("land_use", "land_use_desc"), output_path(spark, "map_layer_land_use_csv"))
-    return layer
+    return saved
 
 
 def borough_ratio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
