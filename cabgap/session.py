@@ -8,6 +8,7 @@ setting takes precedence for job outputs.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,7 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Falls back to the parent of the context's checkpoint folder, which Spark
-    places in a per-application subfolder of the configured one.
+    places in a per-application subfolder of the configured one. A local-mode
+    session with neither gets a fresh scratch folder of its own; a cluster
+    session must name its shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -52,6 +55,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
 
 
