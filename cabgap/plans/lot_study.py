@@ -491,3 +491,40 @@ SELECT bbl, demand, free_minutes, unmet_ratio,
   CASE WHEN demand > 0 AND free_minutes > 0 AND round(unmet_ratio, 9) >= round(p66, 9) THEN 'Top33_P'
        WHEN demand > 0 AND free_minutes > 0 AND round(unmet_ratio, 9) >= round(p33, 9) THEN 'Middle33_P'
        ELSE 'Bottom33_P' END AS spatial_bkt FROM wr, c"""
+
+TOP_SUPPLY_LOTS_SQL = f"""{_W}, ls AS (
+SELECT bbl, sum(CASE WHEN fleet = 'tpep' THEN coalesce(free_minutes, 0) ELSE 0 END)::BIGINT AS tpep_free,
+       sum(CASE WHEN fleet = 'lpep' THEN coalesce(free_minutes, 0) ELSE 0 END)::BIGINT AS lpep_free
+FROM lot_hours GROUP BY bbl),
+l AS (SELECT 'tpep' AS segment, bbl, tpep_free AS free_minutes FROM ls
+      UNION ALL SELECT 'lpep', bbl, lpep_free FROM ls UNION ALL SELECT 'total', bbl, tpep_free + lpep_free FROM ls),
+r AS (SELECT l.segment, d.borough, row_number() OVER (PARTITION BY l.segment, d.borough
+             ORDER BY l.free_minutes DESC, l.bbl) AS rank, l.bbl, l.free_minutes, d.geometry
+      FROM l JOIN lot_dim d USING (bbl) WHERE d.borough IS NOT NULL)
+SELECT * FROM r WHERE rank <= 5"""
+
+
+def _wkt_sql(col: str) -> str:
+    num = "CASE WHEN CAST({v} AS VARCHAR) SIMILAR TO '-?[0-9]+' THEN CAST({v} AS VARCHAR) || '.0' ELSE CAST({v} AS VARCHAR) END"
+    vertex = f"{num.format(v='v[1]')} || ' ' || {num.format(v='v[2]')}"
+    ring = f"'(' || array_to_string(list_transform(r, lambda v: {vertex}), ', ') || ')'"
+    poly = f"'(' || array_to_string(list_transform(p, lambda r: {ring}), ', ') || ')'"
+    return (f"CASE WHEN len({col}) = 0 THEN 'MULTIPOLYGON EMPTY' ELSE 'MULTIPOLYGON (' || "
+            f"array_to_string(list_transform({col}, lambda p: {poly}), ', ') || ')' END")
+
+
+MAP_LAYERS_EXPORT_SQL = f"""{_W}
+SELECT bbl, borough, {_wkt_sql('geometry')} AS wkt, free_minutes, unmet_ratio,
+       CASE WHEN unmet_ratio <= 1 THEN 1 WHEN unmet_ratio <= 2 THEN 2 ELSE 3 END AS bucket FROM enriched"""
+
+INVALID_LOT_SHAPES_SQL = """
+WITH f AS (SELECT bbl, feature_no,
+  len(geometry) = 0 OR list_bool_or(list_transform(geometry, lambda p: len(p) = 0)) AS empty,
+  coalesce(list_bool_or(list_transform(flatten(geometry), lambda r: len(r) < 4)), false) AS short,
+  coalesce(list_bool_or(list_transform(flatten(geometry), lambda r: len(r) > 0 AND r[1] IS DISTINCT FROM r[len(r)])), false) AS open,
+  coalesce(list_bool_or(list_transform(flatten(flatten(geometry)), lambda v: len(v) <> 2 OR v[1] IS NULL OR v[2] IS NULL
+                                       OR NOT isfinite(v[1]) OR NOT isfinite(v[2]))), false) AS nonfinite,
+  len(flatten(flatten(geometry))) AS n_vertices FROM tax_lots)
+SELECT bbl, feature_no, concat_ws(',', CASE WHEN empty THEN 'empty' END, CASE WHEN short THEN 'short' END,
+       CASE WHEN open THEN 'open' END, CASE WHEN nonfinite THEN 'nonfinite' END) AS faults, n_vertices
+FROM f WHERE empty OR short OR open OR nonfinite"""

@@ -105,3 +105,31 @@ h AS (SELECT n, sd * pow(n, -0.2) AS h, mn - 3 * sd * pow(n, -0.2) AS a, mx + 3
 g AS (SELECT unnest(generate_series(0, 99)) AS j, n, h, a, b FROM h)
 SELECT j, a + j * (b - a) / 99 AS x, sum(exp(-pow((a + j * (b - a) / 99 - v) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v GROUP BY j, n, h, a, b"""
+
+LAND_USE_HISTOGRAM_SQL = f"""{_W}, v AS (SELECT d.land_use::DOUBLE AS v FROM overall o JOIN lot_dim d USING (bbl)
+                                    WHERE d.land_use IS NOT NULL),
+r AS (SELECT CASE WHEN max(v) > min(v) THEN min(v) ELSE min(v) - 0.5 END AS lo0,
+             CASE WHEN max(v) > min(v) THEN max(v) ELSE max(v) + 0.5 END AS hi0 FROM v HAVING count(*) > 0),
+b AS (SELECT lo0, hi0, unnest(generate_series(1, 10)) AS bin FROM r),
+c AS (SELECT least(CAST(floor((v.v - r.lo0) / ((r.hi0 - r.lo0) / 10)) AS INTEGER) + 1, 10) AS bin, count(*) AS n
+      FROM v, r GROUP BY ALL)
+SELECT b.bin, b.lo0 + (b.bin - 1) * (b.hi0 - b.lo0) / 10 AS lo, b.lo0 + b.bin * (b.hi0 - b.lo0) / 10 AS hi,
+       coalesce(c.n, 0) AS n FROM b LEFT JOIN c USING (bin)"""
+
+BOROUGH_BOX_STATS_SQL = f"""{_W}, ls AS (
+SELECT bbl, sum(CASE WHEN fleet = 'tpep' THEN coalesce(free_minutes, 0) ELSE 0 END)
+          + sum(CASE WHEN fleet = 'lpep' THEN coalesce(free_minutes, 0) ELSE 0 END) AS total_free
+FROM lot_hours GROUP BY bbl),
+v AS (SELECT 'log_total' AS measure, d.borough, CASE WHEN total_free > 0 THEN ln(total_free) END AS value
+      FROM ls JOIN lot_dim d USING (bbl)
+      UNION ALL SELECT 'unmet_ratio', d.borough, t.unmet_ratio FROM total_metrics t JOIN lot_dim d USING (bbl)
+      UNION ALL SELECT 'lot_area', d.borough, d.lot_area FROM total_metrics t JOIN lot_dim d USING (bbl)),
+vv AS (SELECT * FROM v WHERE value IS NOT NULL AND borough IS NOT NULL),
+q AS (SELECT measure, borough, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM vv GROUP BY ALL),
+w AS (SELECT measure, borough, q1, median, q3,
+             min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+             max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+      FROM vv JOIN q USING (measure, borough) GROUP BY ALL)
+SELECT w.*, (SELECT count(*) FROM vv WHERE vv.measure = w.measure AND vv.borough = w.borough
+             AND (vv.value < w.whisker_lo OR vv.value > w.whisker_hi)) AS outliers FROM w"""
