@@ -115,11 +115,13 @@ SELECT 'ehail_requests', (SELECT count(*) FROM ehail_requests),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM ehail_requests)),
        (SELECT count(*) FROM (SELECT request_id FROM ehail_requests GROUP BY ALL HAVING count(*) > 1))"""
 
+ARRIVAL_LAGS_SQL = f"""
+SELECT 'taxi_trips' AS feed, pickup_ts AS e, received_at FROM ({VALID_TRIPS_SQL.replace('SELECT record_id,', 'SELECT received_at, record_id,')})
+UNION ALL SELECT 'gps_pings', ts, received_at FROM ({VALID_PINGS_SQL.replace('SELECT vehicle_id,', 'SELECT received_at, vehicle_id,')})
+UNION ALL SELECT 'ehail_requests', request_ts, received_at FROM ({VALID_REQUESTS_SQL.replace('SELECT request_id,', 'SELECT received_at, request_id,')})"""
+
 ARRIVAL_LAG_COUNTS_SQL = f"""
-WITH l AS (
-  SELECT 'taxi_trips' AS feed, pickup_ts AS e, t.received_at FROM ({VALID_TRIPS_SQL.replace('SELECT record_id,', 'SELECT received_at, record_id,')}) t
-  UNION ALL SELECT 'gps_pings', ts, received_at FROM ({VALID_PINGS_SQL.replace('SELECT vehicle_id,', 'SELECT received_at, vehicle_id,')})
-  UNION ALL SELECT 'ehail_requests', request_ts, received_at FROM ({VALID_REQUESTS_SQL.replace('SELECT request_id,', 'SELECT received_at, request_id,')}))
+WITH l AS ({ARRIVAL_LAGS_SQL})
 SELECT feed, CAST(e AS DATE) AS event_date, count(*) AS n,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(e) > 3600000000) AS late
 FROM l GROUP BY ALL"""
