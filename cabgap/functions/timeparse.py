@@ -67,3 +67,23 @@ def is_finite(c: Column) -> Column:
     """True for a non-null, non-NaN, non-infinite double."""
     return (c.isNotNull() & ~F.isnan(c) & (c != F.lit(float("inf")))
             & (c != F.lit(float("-inf"))))
+
+
+# Zone-free truncation. date_trunc and date_format read a timestamp_ntz through
+# the session time zone; building the result from its calendar parts keeps
+# the wall clock and the timestamp_ntz type whatever the session zone is.
+
+def hour_start(ts: Column) -> Column:
+    """The timestamp_ntz truncated to its hour."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def minute_start(ts: Column) -> Column:
+    """The timestamp_ntz truncated to its minute."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                                F.lit(0))
+
+
+def month_label(ts: Column) -> Column:
+    """yyyy-MM of a timestamp_ntz."""
+    return F.concat_ws("-", F.year(ts).cast("string"), F.lpad(F.month(ts).cast("string"), 2, "0"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabgap.functions.timeparse import hour_start, minute_start
 from cabgap.operators.spatial import match_counted
 
 
@@ -29,20 +30,20 @@ def count_by_lot(points: DataFrame, lots_xy: DataFrame, keys: Sequence[str], mea
 
 def demand_by_lot_hour(pickups: DataFrame, lots_xy: DataFrame) -> DataFrame:
     """Pickups per (bbl, hour_ts, fleet)."""
-    hourly = pickups.withColumn("hour_ts", F.date_trunc("HOUR", "pickup_ts"))
+    hourly = pickups.withColumn("hour_ts", hour_start(F.col("pickup_ts")))
     return count_by_lot(hourly, lots_xy, ["hour_ts", "fleet"], "demand")
 
 
 def supply_by_lot_hour(free: DataFrame, lots_xy: DataFrame) -> DataFrame:
     """Free pings per (bbl, hour_ts, fleet); several pings in a minute each count."""
-    hourly = free.withColumn("hour_ts", F.date_trunc("HOUR", "ts"))
+    hourly = free.withColumn("hour_ts", hour_start(F.col("ts")))
     return count_by_lot(hourly, lots_xy, ["hour_ts", "fleet"], "free_minutes")
 
 
 def requests_by_lot_minute(requests: DataFrame, lots_xy: DataFrame) -> DataFrame:
     """Requests per (app_id, minute parts, bbl, outcome); null outcome is its own group."""
     ts = F.col("minute_ts")
-    per_minute = requests.withColumn("minute_ts", F.date_trunc("MINUTE", "request_ts"))
+    per_minute = requests.withColumn("minute_ts", minute_start(F.col("request_ts")))
     counted = count_by_lot(per_minute, lots_xy, ["app_id", "minute_ts", "outcome"], "requests")
     return counted.select("app_id", F.year(ts).alias("year"), F.month(ts).alias("month"),
                           F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"),

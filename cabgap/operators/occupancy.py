@@ -26,11 +26,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabgap.functions.timeparse import hour_start, minute_start
+
 VEHICLE_KEY = ("fleet", "vendor", "vehicle_id")
 
 
 def label_occupancy(pings: DataFrame, trips: DataFrame, key: Sequence[str] = VEHICLE_KEY,
-                    bucket: str = "hour", keep_untracked: bool = False) -> DataFrame:
+                    keep_untracked: bool = False) -> DataFrame:
     """Add ``occupied`` (1 or 0) to each ping.
 
     pings: key columns, ``ts`` and any payload columns.
@@ -40,40 +42,37 @@ def label_occupancy(pings: DataFrame, trips: DataFrame, key: Sequence[str] = VEH
     """
     key = list(key)
     ping_cols = [c for c in pings.columns]
-    unit = bucket.upper()
 
     trip_rows = trips.select(*key, F.col("pickup_ts").alias("ts"),
                              F.col("dropoff_ts").alias("trip_end"))
-    trip_rows = trip_rows.withColumn("bucket", F.date_trunc(unit, "ts"))
-    ping_rows = pings.withColumn("bucket", F.date_trunc(unit, "ts"))
-
-    # Carry-in per (key, bucket holding pings): latest dropoff of trips that
-    # started in an earlier bucket, and whether the key has any trip at all.
-    trip_buckets = (trip_rows.groupBy(*key, "bucket")
-                    .agg(F.max("trip_end").alias("trip_end"))
-                    .withColumn("is_trip", F.lit(1)))
-    ping_buckets = (ping_rows.select(*key, "bucket").distinct()
-                    .withColumn("trip_end", F.lit(None).cast("timestamp_ntz"))
-                    .withColumn("is_trip", F.lit(0)))
+    stacked = (trip_rows.withColumn("kind", F.lit(0))
+               .unionByName(pings.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+               .withColumn("bucket", hour_start(F.col("ts"))))
+
+    # Sweep inside each (key, bucket): trips sort before pings at equal times.
+    sweep = (Window.partitionBy(*key, "bucket").orderBy("ts", "kind")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = stacked.withColumn("run_end", F.max("trip_end").over(sweep))
+
+    # Carry-in per (key, bucket): latest dropoff of trips that started in an
+    # earlier bucket, and whether the key has any trip at all. The per-bucket
+    # summary comes from the sweep's own output, which is already partitioned
+    # by (key, bucket), so each feed is read once and only small summary rows
+    # are shuffled by key.
+    per_bucket = swept.groupBy(*key, "bucket").agg(
+        F.max("trip_end").alias("trip_end"), F.max(1 - F.col("kind")).alias("is_trip"),
+        F.max("kind").alias("has_ping"))
     by_key = Window.partitionBy(*key)
-    earlier = by_key.orderBy("bucket", "is_trip").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (trip_buckets.unionByName(ping_buckets)
+    earlier = by_key.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (per_bucket
              .withColumn("carry_end", F.max("trip_end").over(earlier))
              .withColumn("has_trip", F.max("is_trip").over(by_key))
-             .where(F.col("is_trip") == 0)
+             .where(F.col("has_ping") == 1)
              .select(*key, "bucket", "carry_end", "has_trip"))
     if not keep_untracked:
         carry = carry.where(F.col("has_trip") == 1)
 
-    # Sweep inside each (key, bucket): trips sort before pings at equal times.
-    stacked = (trip_rows.withColumn("kind", F.lit(0))
-               .unionByName(ping_rows.withColumn("kind", F.lit(1)), allowMissingColumns=True))
-    sweep = (Window.partitionBy(*key, "bucket").orderBy("ts", "kind")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = (stacked.withColumn("run_end", F.max("trip_end").over(sweep))
-             .where(F.col("kind") == 1))
-
-    labelled = swept.join(carry, [*key, "bucket"], "inner")
+    labelled = swept.where(F.col("kind") == 1).join(carry, [*key, "bucket"], "inner")
     covered = F.greatest(F.col("run_end"), F.col("carry_end")) >= F.col("ts")
     occupied = F.when(covered, 1).otherwise(0)
     if keep_untracked:
@@ -97,5 +96,5 @@ def free_minutes_per_vehicle_minute(free: DataFrame,
                                     key: Sequence[str] = ("fleet", "vendor", "vehicle_id")
                                     ) -> DataFrame:
     """Free supply counted once per vehicle and minute, with the ping count behind it."""
-    return (free.withColumn("minute_ts", F.date_trunc("MINUTE", "ts"))
+    return (free.withColumn("minute_ts", minute_start(F.col("ts")))
             .groupBy(*key, "minute_ts").agg(F.count(F.lit(1)).alias("pings")))

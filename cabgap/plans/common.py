@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabgap.functions.timeparse import month_label
 from cabgap.session import output_path
 from cabgap.sources.tables import read_table
 
@@ -48,4 +49,4 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def month_of(ts: str) -> F.Column:
     """Partition label yyyy-MM of a timestamp column."""
-    return F.date_format(F.col(ts), "yyyy-MM")
+    return month_label(F.col(ts))
