@@ -11,7 +11,7 @@ Points are first grouped by the columns the caller keeps plus their
 coordinates, with a count of identical rows, so re-sent rows are matched
 once and the count carries their multiplicity. Each group's candidates meet
 in one task, so picking the nearest needs no join back to the points. A hot
-cell (a transport hub) is left to AQE's skew-join split of the point side.
+cell (a transport hub) is split into salted pieces sized from the data.
 """
 
 from __future__ import annotations
@@ -83,41 +83,65 @@ def project_lots(lots: DataFrame) -> DataFrame:
             .drop("xy"))
 
 
+DEFAULT_GROUPS_PER_TASK = 2_000_000
+
+
 def lot_cells(lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
               cell: float = DEFAULT_CELL_FT) -> DataFrame:
     """One row per (lot, grid cell) its box, grown by ``reach``, covers."""
     def span(lo: str, hi: str) -> Column:
         return F.sequence(F.floor((F.col(lo) - reach) / cell), F.floor((F.col(hi) + reach) / cell))
 
-    # Hash-partitioned by cell into the session's shuffle partitions: under a
-    # sort-merge join this is the join's own distribution (no extra shuffle);
-    # when the points are the broadcast side it spreads the CPU-heavy distance
-    # work over all tasks. The explicit count keeps AQE from coalescing a
-    # byte-small but compute-heavy shuffle into one task.
-    parts = int(lots_xy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (lots_xy.where(F.col("xmin").isNotNull())
             .select("bbl", "feature_no", "xmin", "ymin", "xmax", "ymax", "polys",
                     F.explode(span("xmin", "xmax")).alias("cx"))
-            .select("*", F.explode(span("ymin", "ymax")).alias("cy"))
-            .repartition(parts, "cx", "cy"))
+            .select("*", F.explode(span("ymin", "ymax")).alias("cy")))
+
+
+def hot_cells(points_cells: DataFrame, groups_per_task: int) -> DataFrame:
+    """Cells holding more than ``groups_per_task`` point groups, with the number of
+    salts that splits each into pieces of about that size. At most
+    total groups / groups_per_task rows."""
+    counts = points_cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("groups"))
+    return (counts.where(F.col("groups") > groups_per_task)
+            .select("cx", "cy", F.ceil(F.col("groups") / groups_per_task).cast("int").alias("salts")))
 
 
 def candidate_pairs(points_xy: DataFrame, lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
-                    cell: float = DEFAULT_CELL_FT, how: str = "inner",
-                    keep_cell: bool = False) -> DataFrame:
+                    cell: float = DEFAULT_CELL_FT, how: str = "inner", keep_cell: bool = False,
+                    salt_by: Sequence[str] = ("lon", "lat"),
+                    groups_per_task: int = DEFAULT_GROUPS_PER_TASK) -> DataFrame:
     """(point, lot) pairs whose boxes meet, from points carrying x and y.
 
     With ``how='left'`` points without any candidate stay, with null lot columns.
-    ``keep_cell`` keeps the point's grid cell as columns cx, cy.
+    ``keep_cell`` keeps the point's grid cell and salt as columns cx, cy, salt.
+
+    A hot cell (a transport hub can hold a large share of all points) is split
+    into salted pieces: each point takes a salt from a hash of ``salt_by``, and
+    the cell's lot rows are copied once per salt. The copies are bounded by the
+    lot side, never by the number of points, and every point still meets all
+    its candidates exactly once.
     """
     pts = points_xy.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)})
-    cells = lot_cells(lots_xy, reach, cell)
+    heat = hot_cells(pts, groups_per_task)
+    salts = F.coalesce(F.col("salts"), F.lit(1))
+    pts = (pts.join(heat, ["cx", "cy"], "left")
+           .withColumn("salt", F.pmod(F.xxhash64(*salt_by), salts).cast("int")).drop("salts"))
+    # Hash-partitioned by (cell, salt) into the session's shuffle partitions:
+    # under a sort-merge join this is the join's own distribution (no extra
+    # shuffle); when the points are the broadcast side it spreads the
+    # CPU-heavy scoring over all tasks. The explicit count keeps AQE from
+    # coalescing a byte-small but compute-heavy shuffle into one task.
+    parts = int(lots_xy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (lot_cells(lots_xy, reach, cell).join(heat, ["cx", "cy"], "left")
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+             .repartition(parts, "cx", "cy", "salt"))
     x, y = pts["x"], pts["y"]
-    cond = ((pts["cx"] == cells["cx"]) & (pts["cy"] == cells["cy"])
+    cond = ((pts["cx"] == cells["cx"]) & (pts["cy"] == cells["cy"]) & (pts["salt"] == cells["salt"])
             & (cells["xmin"] <= x + reach) & (cells["xmax"] >= x - reach)
             & (cells["ymin"] <= y + reach) & (cells["ymax"] >= y - reach))
-    joined = pts.join(cells, cond, how).drop(cells["cx"]).drop(cells["cy"])
-    return joined if keep_cell else joined.drop("cx", "cy")
+    joined = pts.join(cells, cond, how).drop(cells["cx"]).drop(cells["cy"]).drop(cells["salt"])
+    return joined if keep_cell else joined.drop("cx", "cy", "salt")
 
 
 def _crosses(e: Column, x: Column, y: Column) -> Column:
@@ -162,7 +186,8 @@ def counted_points(points: DataFrame, keep: Sequence[str], lon: str = "lon",
 
 def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
                   reach: float = DEFAULT_REACH_FT, cell: float = DEFAULT_CELL_FT,
-                  lon: str = "lon", lat: str = "lat") -> DataFrame:
+                  lon: str = "lon", lat: str = "lat",
+                  groups_per_task: int = DEFAULT_GROUPS_PER_TASK) -> DataFrame:
     """Nearest lot of each (keep, lon, lat) group: keep, lon, lat, n, bbl, feature_no,
     distance_ft.
 
@@ -179,8 +204,9 @@ def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
     """
     keep = list(keep)
     pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
-    pairs = candidate_pairs(pre, lots_xy, reach, cell, keep_cell=True)
-    point_key = ["cx", "cy", *keep, lon, lat]
+    pairs = candidate_pairs(pre, lots_xy, reach, cell, keep_cell=True, salt_by=[*keep, lon, lat],
+                            groups_per_task=groups_per_task)
+    point_key = ["cx", "cy", "salt", *keep, lon, lat]
     edges = (pairs.select(*point_key, "n", "x", "y", "bbl", "feature_no",
                           F.posexplode("polys").alias("poly", "es"))
              .select(*point_key, "n", "x", "y", "bbl", "feature_no", "poly",
@@ -201,15 +227,16 @@ def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
 
 def _expand(df: DataFrame) -> DataFrame:
     """Back to one row per original row: each group repeated n times."""
-    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("copy", "n")
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("_copy", "n")
 
 
 def match_nearest(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
                   reach: float = DEFAULT_REACH_FT, cell: float = DEFAULT_CELL_FT,
-                  lon: str = "lon", lat: str = "lat") -> DataFrame:
+                  lon: str = "lon", lat: str = "lat",
+                  groups_per_task: int = DEFAULT_GROUPS_PER_TASK) -> DataFrame:
     """Each point row (its ``keep`` columns and coordinates) with its nearest lot;
     repeated rows stay repeated, unmatched rows drop out."""
-    return _expand(match_counted(points, lots_xy, keep, reach, cell, lon, lat))
+    return _expand(match_counted(points, lots_xy, keep, reach, cell, lon, lat, groups_per_task))
 
 
 def candidate_lots(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],

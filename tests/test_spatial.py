@@ -98,3 +98,13 @@ def test_repeated_points_stay_repeated_and_unmatched_are_listed(spark):
     assert len(rows) == len(matched) + 1
     lonely = sorted(r["pid"] for r in unmatched_points(pts, lots_xy, ["pid"]).collect())
     assert lonely == sorted(set(range(len(POINTS))) - set(matched))
+
+
+def test_salted_hot_cells_give_the_same_matches(spark):
+    lots_xy, pts = _inputs(spark)
+    many = pts.crossJoin(spark.range(40).withColumnRenamed("id", "copy"))
+    plain = sorted(tuple(r) for r in match_nearest(many, lots_xy, ["pid", "copy"]).select(
+        "pid", "copy", "bbl", "distance_ft").collect())
+    salted = sorted(tuple(r) for r in match_nearest(many, lots_xy, ["pid", "copy"], groups_per_task=7)
+                    .select("pid", "copy", "bbl", "distance_ft").collect())
+    assert plain == salted and len(plain) > 0
