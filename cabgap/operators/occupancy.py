@@ -45,9 +45,11 @@ def label_occupancy(pings: DataFrame, trips: DataFrame, key: Sequence[str] = VEH
 
     trip_rows = trips.select(*key, F.col("pickup_ts").alias("ts"),
                              F.col("dropoff_ts").alias("trip_end"))
+    # One shuffle by (key, bucket), shared by the sweep and the per-bucket summary.
     stacked = (trip_rows.withColumn("kind", F.lit(0))
                .unionByName(pings.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-               .withColumn("bucket", hour_start(F.col("ts"))))
+               .withColumn("bucket", hour_start(F.col("ts")))
+               .repartition(*key, "bucket"))
 
     # Sweep inside each (key, bucket): trips sort before pings at equal times.
     sweep = (Window.partitionBy(*key, "bucket").orderBy("ts", "kind")
@@ -56,10 +58,9 @@ def label_occupancy(pings: DataFrame, trips: DataFrame, key: Sequence[str] = VEH
 
     # Carry-in per (key, bucket): latest dropoff of trips that started in an
     # earlier bucket, and whether the key has any trip at all. The per-bucket
-    # summary comes from the sweep's own output, which is already partitioned
-    # by (key, bucket), so each feed is read once and only small summary rows
-    # are shuffled by key.
-    per_bucket = swept.groupBy(*key, "bucket").agg(
+    # summary reads the same (key, bucket) shuffle as the sweep, so each feed
+    # is read once and only small summary rows are shuffled by key.
+    per_bucket = stacked.groupBy(*key, "bucket").agg(
         F.max("trip_end").alias("trip_end"), F.max(1 - F.col("kind")).alias("is_trip"),
         F.max("kind").alias("has_ping"))
     by_key = Window.partitionBy(*key)

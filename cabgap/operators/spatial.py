@@ -123,7 +123,9 @@ def candidate_pairs(points_xy: DataFrame, lots_xy: DataFrame, reach: float = DEF
     its candidates exactly once.
     """
     pts = points_xy.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)})
-    heat = hot_cells(pts, groups_per_task)
+    # At most (point groups / groups_per_task) rows of three numbers, so the
+    # broadcast has a size bound that holds at any data volume.
+    heat = F.broadcast(hot_cells(pts, groups_per_task))
     salts = F.coalesce(F.col("salts"), F.lit(1))
     pts = (pts.join(heat, ["cx", "cy"], "left")
            .withColumn("salt", F.pmod(F.xxhash64(*salt_by), salts).cast("int")).drop("salts"))
