@@ -63,6 +63,24 @@ def combine_lot_hours(demand: DataFrame, supply: DataFrame) -> DataFrame:
             .agg(F.sum("demand").alias("demand"), F.sum("free_minutes").alias("free_minutes")))
 
 
+def lot_hours_from_points(pickups: DataFrame, free: DataFrame, lots_xy: DataFrame) -> DataFrame:
+    """lot_hours from valid pickups and free pings in one spatial match.
+
+    Both point sets are tagged and matched together, so the lot side is
+    prepared and joined once; conditional sums then give demand and free
+    minutes, each null where a key has no row of that kind.
+    """
+    tagged = (pickups.select(hour_start(F.col("pickup_ts")).alias("hour_ts"), "fleet", "lon", "lat",
+                             F.lit(1).alias("is_pickup"))
+              .unionByName(free.select(hour_start(F.col("ts")).alias("hour_ts"), "fleet", "lon", "lat",
+                                       F.lit(0).alias("is_pickup"))))
+    matched = match_counted(tagged, lots_xy, ["is_pickup", "hour_ts", "fleet"])
+    pick = F.col("is_pickup") == 1
+    return matched.groupBy("bbl", "hour_ts", "fleet").agg(
+        F.sum(F.when(pick, F.col("n"))).cast("bigint").alias("demand"),
+        F.sum(F.when(~pick, F.col("n"))).cast("bigint").alias("free_minutes"))
+
+
 def lot_metrics(lot_hours: DataFrame) -> DataFrame:
     """Per (bbl, segment): sums with nulls as 0, for each fleet and in total, and the ratio."""
     agg = (lot_hours.rollup("bbl", "fleet")

@@ -54,7 +54,8 @@ def ehail_demand_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def lot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lot_hours rows, computed from the feeds (not written)."""
-    return metrics.combine_lot_hours(pickup_demand(spark, data_dir), free_supply(spark, data_dir))
+    return metrics.lot_hours_from_points(valid_pickups(spark, data_dir), free_pings(spark, data_dir),
+                                         lots_xy(spark, data_dir))
 
 
 def lot_hours_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
