@@ -188,3 +188,26 @@ WAV_LOT_METRICS_SQL = f"""WITH {lot_geometry_ctes()},
 SELECT bbl, coalesce(d.demand, 0) AS demand, coalesce(s.free_minutes, 0) AS free_minutes,
        CASE WHEN coalesce(s.free_minutes, 0) > 0 THEN coalesce(d.demand, 0) / s.free_minutes END AS unmet_ratio
 FROM wd_counts d FULL OUTER JOIN ws_counts s USING (bbl)"""
+
+
+def ehail_outcome_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lot: 2015 e-hail requests by outcome and the share that found no vehicle,
+    a direct measure of unmet app demand."""
+    e = ehail_demand(spark, data_dir)
+    o = F.col("outcome")
+    g = e.groupBy("bbl").agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum(F.when(o == 1, F.col("requests")).otherwise(0)).cast("bigint").alias("served"),
+        F.sum(F.when(o == 2, F.col("requests")).otherwise(0)).cast("bigint").alias("no_vehicle"),
+        F.sum(F.when(o == 3, F.col("requests")).otherwise(0)).cast("bigint").alias("cancelled"))
+    g = g.withColumn("unknown", F.col("requests") - F.col("served") - F.col("no_vehicle") - F.col("cancelled"))
+    return g.withColumn("no_vehicle_share", metrics.ratio(F.col("no_vehicle"), F.col("requests")))
+
+
+EHAIL_OUTCOME_BY_LOT_SQL = f"""WITH e AS ({EHAIL_DEMAND_SQL}),
+g AS (SELECT bbl, sum(requests)::BIGINT AS requests,
+             sum(CASE WHEN outcome = 1 THEN requests ELSE 0 END)::BIGINT AS served,
+             sum(CASE WHEN outcome = 2 THEN requests ELSE 0 END)::BIGINT AS no_vehicle,
+             sum(CASE WHEN outcome = 3 THEN requests ELSE 0 END)::BIGINT AS cancelled FROM e GROUP BY bbl)
+SELECT *, requests - served - no_vehicle - cancelled AS unknown,
+       CASE WHEN requests > 0 THEN no_vehicle / requests END AS no_vehicle_share FROM g"""

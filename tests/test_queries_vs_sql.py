@@ -21,6 +21,7 @@ CASES = [
     (matching.project_lots, matching.PROJECT_LOTS_SQL),
     (matching.nearest_lot, matching.NEAREST_LOT_SQL),
     (lot_hours.ehail_demand_job, lot_hours.EHAIL_DEMAND_SQL),
+    (lot_hours.ehail_outcome_by_lot, lot_hours.EHAIL_OUTCOME_BY_LOT_SQL),
     (lot_hours.lot_hours_job, lot_hours.LOT_HOURS_SQL),
     (lot_hours.lot_metrics_job, lot_hours.LOT_METRICS_SQL),
     (lot_hours.wav_lot_metrics_job, lot_hours.WAV_LOT_METRICS_SQL),
