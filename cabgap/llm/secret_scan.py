@@ -166,10 +166,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, a digest of the base spans, and all spans of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     found = judged_secrets(docs, keep_text=False)
-    number = lambda test: F.size(F.filter("secrets", test)).cast("long")
+
+    def number(field: str, value: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s[field] == value)).cast("long").alias(f"n_{value}")
+
     return found.select(
-        "doc_id", *[number(lambda s, k=k: s["kind"] == k).alias(f"n_{k}") for k in BASE],
+        "doc_id", *[number("kind", k) for k in BASE],
         F.sha2(_listed(F.filter("secrets", lambda s: s["kind"].isin(BASE))), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
-        *[number(lambda s, v=v: s["verdict"] == v).alias(f"n_{v}") for v in ("live", "example", "weak")],
+        *[number("verdict", v) for v in ("live", "example", "weak")],
         _listed(F.filter("secrets", lambda s: s["verdict"] == "live")).alias("live_spans"))

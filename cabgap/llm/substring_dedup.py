@@ -19,26 +19,33 @@ from pyspark.sql import functions as F
 from cabgap.llm.common import read_table, stored
 
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
+CLAUSE_END = re.compile(r"[,;:|]\s+")
 WORD = re.compile(r"\S+\s*")
 
 
+def _ends(pattern: re.Pattern, text: str, start: int, end: int) -> list[int]:
+    ends = [m.end() for m in pattern.finditer(text, start, end)]
+    return ends if ends and ends[-1] == end else [*ends, end]
+
+
 def sentences(text: str, longest: int = 25) -> list[tuple[int, int]]:
-    """Start and end of each sentence; together they are the whole text. Sentences over
-    ``longest`` words, such as tables, are cut after each ``longest`` words."""
+    """Start and end of each sentence; together they are the whole text.
+
+    A sentence that may have over ``longest`` words is cut into clauses, so that an
+    edited or foreign beginning doesn't hide the rest of it. What is still longer, such
+    as a word repeated all over, is cut after each ``longest`` words.
+    """
     spans, start = [], 0
-    ends = [m.end() for m in SENTENCE_END.finditer(text)]
-    if not ends or ends[-1] < len(text):
-        ends.append(len(text))
-    for end in ends:
+    for end in _ends(SENTENCE_END, text, 0, len(text)):
         # A word and its blank take two characters at least.
-        if end - start > 2 * longest:
-            words = [m.end() for m in WORD.finditer(text, start, end)]
-            for cut in words[longest - 1:-1:longest]:
-                spans.append((start, cut))
-                start = cut
-        if end > start:
-            spans.append((start, end))
-        start = end
+        for part in _ends(CLAUSE_END, text, start, end) if end - start > 2 * longest else [end]:
+            if part - start > 2 * longest:
+                for cut in _ends(WORD, text, start, part)[longest - 1:-1:longest]:
+                    spans.append((start, cut))
+                    start = cut
+            if part > start:
+                spans.append((start, part))
+            start = part
     return spans
 
 
