@@ -22,16 +22,29 @@ MEASURES = {"word_length": 0.4, "symbol_share": 0.02, "dup_line_share": 0.1, "re
 MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *MEASURES)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words covered by those of the 3-word windows (hashes by position) seen twice."""
-    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # Each entry next to one with its own hash is a repeat; -1 marks the others.
-    shifted = F.zip_with(ordered, F.slice(ordered, 2, F.greatest(F.size(ordered) - 1, F.lit(0))),
-                         lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    at = F.array_sort(F.array_distinct(F.flatten(F.filter(shifted, lambda p: p.isNotNull()))))
-    steps = F.zip_with(at, F.slice(at, 2, F.greatest(F.size(at) - 1, F.lit(0))),
-                       lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
-    return F.aggregate(steps, F.lit(0), lambda total, n: total + n)
+def _next(array: str) -> Column:
+    """The same array from its second element on."""
+    return F.slice(array, 2, F.greatest(F.size(array) - 1, F.lit(0)))
+
+
+def _count_repeated_words(rows: DataFrame) -> DataFrame:
+    """Adds n_repeat_words, the words covered by 3-word windows seen twice or more.
+
+    ``_windows`` has the windows' hashes. Only texts with a repeat sort them. Each step
+    is a column of its own, so that it runs once.
+    """
+    repeats = F.size("_windows") != F.size(F.array_distinct("_windows"))
+    return (rows
+            .withColumn("_sorted", F.when(repeats, F.sort_array(F.transform(
+                "_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+            .withColumn("_at", F.sort_array(F.array_distinct(F.flatten(F.filter(F.zip_with(
+                "_sorted", _next("_sorted"), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))),
+                lambda pair: pair.isNotNull())))))
+            # A window covers 3 words, or as many as there are up to the next one.
+            .withColumn("n_repeat_words", F.coalesce(F.aggregate(
+                F.zip_with("_at", _next("_at"), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3))),
+                F.lit(0), lambda total, n: total + n), F.lit(0)).cast("long"))
+            .drop("_sorted", "_at"))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -55,10 +68,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
                .withColumn("_n_lines", F.size("_lines"))
                .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
                .drop("_words", "_lines", "_solid"))
-    repeats = (F.when(F.size("_windows") == F.size(F.array_distinct("_windows")), 0)
-               .otherwise(_repeated_words(F.col("_windows"))))
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-    return (counted.withColumn("n_repeat_words", repeats.cast("long"))
+    return (_count_repeated_words(counted)
             .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
             .withColumn("word_length", share("word_chars", "n_words"))
             .withColumn("symbol_share", share("n_symbols", "n_words"))
