@@ -75,7 +75,9 @@ def project_xy_py(lon: float, lat: float) -> tuple[float, float]:
 def wkt_number(c: Column) -> Column:
     """A double as the shortest decimal that reads back the same, with a point."""
     text = c.cast("string")
-    return F.when(text.rlike(r"^-?\d+$"), F.concat(text, F.lit(".0"))).otherwise(text)
+    plain = F.regexp_replace(text.cast("decimal(38,30)").cast("string"), "0+$", "")
+    return (F.when(text.rlike(r"^-?\d+$"), F.concat(text, F.lit(".0")))
+            .when(text.contains("E-"), plain).otherwise(text))
 
 
 def multipolygon_wkt(geometry: Column) -> Column:

@@ -1,6 +1,6 @@
 """Strict, zone-free parsing of the feeds' text times.
 
-Each format is checked with an anchored pattern, and the captured parts are
+Each format is checked with an anchored pattern (``\\z``: not even a line break may follow), and the captured parts are
 assembled with ``try_make_timestamp_ntz``. The wall-clock value is therefore
 never shifted by the session time zone (no daylight-saving gaps), and an
 impossible date such as 30 February yields null instead of an error.
@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Vendor trip and ping times: MM-dd-yyyy HH:mm:ss, every field zero-padded.
-VENDOR_TIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+VENDOR_TIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
 # Year-first times seen in some trip records: yyyy-MM-dd HH:mm:ss.
-ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 # E-hail request times: M/d/yyyy H:mm with optional :ss.
-APP_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+APP_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
 
 
 def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column,

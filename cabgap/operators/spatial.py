@@ -113,7 +113,7 @@ def candidate_pairs(points_xy: DataFrame, lots_xy: DataFrame, reach: float = DEF
                     groups_per_task: int = DEFAULT_GROUPS_PER_TASK) -> DataFrame:
     """(point, lot) pairs whose boxes meet, from points carrying x and y.
 
-    With ``how='left'`` points without any candidate stay, with null lot columns.
+    With ``how='left_anti'`` it is the points without any candidate instead.
     ``keep_cell`` keeps the point's grid cell and salt as columns cx, cy, salt.
 
     A hot cell (a transport hub can hold a large share of all points) is split
@@ -142,7 +142,9 @@ def candidate_pairs(points_xy: DataFrame, lots_xy: DataFrame, reach: float = DEF
     cond = ((pts["cx"] == cells["cx"]) & (pts["cy"] == cells["cy"]) & (pts["salt"] == cells["salt"])
             & (cells["xmin"] <= x + reach) & (cells["xmax"] >= x - reach)
             & (cells["ymin"] <= y + reach) & (cells["ymax"] >= y - reach))
-    joined = pts.join(cells, cond, how).drop(cells["cx"]).drop(cells["cy"]).drop(cells["salt"])
+    joined = pts.join(cells, cond, how)
+    if how != "left_anti":
+        joined = joined.drop(cells["cx"], cells["cy"], cells["salt"])
     return joined if keep_cell else joined.drop("cx", "cy", "salt")
 
 
@@ -164,17 +166,6 @@ def _segment_dist2(e: Column, x: Column, y: Column) -> Column:
     return ex * ex + ey * ey
 
 
-def distance_to_lot(polys: Column, x: Column, y: Column) -> Column:
-    """0 inside a polygon (inside its outer ring and in none of its holes), else the
-    least distance to any edge of any ring."""
-    # aggregate() folds without building intermediate arrays.
-    inside = F.exists(polys, lambda es: F.aggregate(
-        es, F.lit(0), lambda acc, e: acc + F.when(_crosses(e, x, y), 1).otherwise(0)) % 2 == 1)
-    nearest2 = F.aggregate(F.flatten(polys), F.lit(float("inf")),
-                           lambda acc, e: F.least(acc, _segment_dist2(e, x, y)))
-    return F.when(inside, F.lit(0.0)).otherwise(F.sqrt(nearest2))
-
-
 def counted_points(points: DataFrame, keep: Sequence[str], lon: str = "lon",
                    lat: str = "lat") -> DataFrame:
     """Finite points grouped by (keep, lon, lat), with ``n`` identical rows each.
@@ -258,8 +249,4 @@ def unmatched_points(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
     """Point rows with no candidate lot at all, repeats kept."""
     keep = list(keep)
     pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
-    joined = candidate_pairs(pre, lots_xy, reach, cell, how="left")
-    lonely = (joined.groupBy(*keep, lon, lat).agg(F.max("n").alias("n"),
-                                                 F.count("bbl").alias("candidates"))
-              .where(F.col("candidates") == 0).drop("candidates"))
-    return _expand(lonely)
+    return _expand(candidate_pairs(pre, lots_xy, reach, cell, how="left_anti").select(*keep, lon, lat, "n"))

@@ -24,8 +24,11 @@ def inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` to ``path``, replacing earlier output, whatever the session's own
+    overwrite mode is. Rows of a partition are brought together first, for few files."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

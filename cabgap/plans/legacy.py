@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgap.operators import metrics
+from cabgap.plans.common import write_and_read
 from cabgap.plans.lot_hours import lot_hours, wav_lot_metrics
 from cabgap.session import output_path
 from cabgap.sources.legacy import read_layout, write_layout
@@ -14,7 +15,8 @@ from cabgap.sources.legacy import read_layout, write_layout
 def export_legacy(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
     """Write lot supply, total lot metrics, WAV lot metrics and the citywide hourly
     series (one file per fleet and measure) in their legacy layouts under ``root``."""
-    lh = lot_hours(spark, data_dir)
+    # Seven files come from these rows, so they are written once and read back.
+    lh = write_and_read(spark, lot_hours(spark, data_dir), "legacy_lot_hours", path=f"{root}/lot_hours")
     paths = {"lot_supply": f"{root}/lot_supply", "lot_metrics": f"{root}/lot_metrics",
              "wav_lot_metrics": f"{root}/wav_lot_metrics"}
     write_layout(metrics.lot_supply(lh), paths["lot_supply"], "lot_supply")

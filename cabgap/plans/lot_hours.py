@@ -19,6 +19,8 @@ from cabgap.plans.supply import FREE_MINUTES_SQL, WAV_FREE_MINUTES_SQL, free_pin
 from cabgap.sources import feeds
 
 LOT_HOURS_COLUMNS = ["bbl", "hour_ts", "fleet", "demand", "free_minutes"]
+LOT_HOURS_TABLE = ("bbl bigint, hour_ts timestamp_ntz, demand bigint, free_minutes bigint, "
+                   "fleet string, month string")
 
 
 def pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +55,18 @@ def ehail_demand_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def lot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lot_hours rows that an analysis starts from.
+
+    They come from the saved table that the setting ``cabgap.lot_hours.table`` names, as
+    lot_hours_job has written it, or else are computed from the feeds.
+    """
+    saved = spark.conf.get("cabgap.lot_hours.table", None)
+    if saved:
+        return spark.read.schema(LOT_HOURS_TABLE).parquet(saved).select(*LOT_HOURS_COLUMNS)
+    return lot_hours_from_feeds(spark, data_dir)
+
+
+def lot_hours_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lot_hours rows, computed from the feeds (not written)."""
     return metrics.lot_hours_from_points(valid_pickups(spark, data_dir), free_pings(spark, data_dir),
                                          lots_xy(spark, data_dir))
@@ -63,7 +77,7 @@ def lot_hours_job(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
     A rerun after a stop overwrites the partial attempt, leaving one complete copy.
     """
-    rows = lot_hours(spark, data_dir).withColumn("month", month_of("hour_ts"))
+    rows = lot_hours_from_feeds(spark, data_dir).withColumn("month", month_of("hour_ts"))
     back = write_and_read(spark, rows.select(*LOT_HOURS_COLUMNS, "month"), "lot_hours",
                           partition_by=["fleet", "month"], path=out)
     return back.select(*LOT_HOURS_COLUMNS)

@@ -9,14 +9,17 @@ interval covers, or every ping of a vehicle whose first valid trip it is.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgap.operators import metrics, occupancy
 from cabgap.operators.lots import with_one_row
 from cabgap.operators.occupancy import VEHICLE_KEY
-from cabgap.plans.common import inputs, month_of
-from cabgap.plans.lot_hours import LOT_HOURS_COLUMNS
+from cabgap.functions.timeparse import parse_vendor_time
+from cabgap.plans.common import inputs, month_of, write_and_read
+from cabgap.plans.lot_hours import LOT_HOURS_COLUMNS, LOT_HOURS_TABLE
 from cabgap.plans.matching import lots_xy
 from cabgap.sources import feeds
 
@@ -27,21 +30,25 @@ def touched_months(spark: SparkSession, data_dir: str, since: str) -> DataFrame:
     cutoff = F.lit(since).cast("timestamp_ntz")
     valid_trips = feeds.parse_trips(trips)
     new_trips = valid_trips.where(F.col("received_at") > cutoff)
-    new_pickups = feeds.parse_pickups(trips).where(F.col("received_at") > cutoff)
+    # Each time counts on its own, whatever else is wrong with the row.
+    late = trips.where(F.col("received_at") > cutoff).select(
+        feeds.pickup_time(F.col("pickup_time")).alias("pickup_ts"), parse_vendor_time(F.col("dropoff_time")).alias("dropoff_ts"))
     new_pings = feeds.parse_pings(pings).where(F.col("received_at") > cutoff)
     old_keys = valid_trips.where(F.col("received_at") <= cutoff).select(*VEHICLE_KEY).distinct()
     first_trip_keys = new_trips.select(*VEHICLE_KEY).distinct().join(old_keys, list(VEHICLE_KEY), "left_anti")
     all_pings = feeds.parse_pings(pings)
-    covered = (all_pings.join(new_trips.select(*VEHICLE_KEY, "pickup_ts", "dropoff_ts"), list(VEHICLE_KEY))
+    # The first and last month of a trip are touched anyway, so pings are only matched to
+    # the few trips with a whole month between.
+    long_trips = new_trips.where(F.trunc("dropoff_ts", "month") > F.add_months(F.trunc("pickup_ts", "month"), 1))
+    covered = (all_pings.join(long_trips.select(*VEHICLE_KEY, "pickup_ts", "dropoff_ts"), list(VEHICLE_KEY))
                .where(F.col("ts").between(F.col("pickup_ts"), F.col("dropoff_ts"))).select("ts"))
     entering = all_pings.join(first_trip_keys, list(VEHICLE_KEY), "left_semi").select("ts")
-    months = (new_trips.select(month_of("pickup_ts").alias("month"))
-              .unionByName(new_trips.select(month_of("dropoff_ts").alias("month")))
-              .unionByName(new_pickups.select(month_of("pickup_ts").alias("month")))
+    months = (late.select(month_of("pickup_ts").alias("month"))
+              .unionByName(late.select(month_of("dropoff_ts").alias("month")))
               .unionByName(new_pings.select(month_of("ts").alias("month")))
               .unionByName(covered.select(month_of("ts").alias("month")))
               .unionByName(entering.select(month_of("ts").alias("month"))))
-    return months.distinct()
+    return months.where("month is not null").distinct()
 
 
 def lot_hours_for_months(spark: SparkSession, data_dir: str, months: DataFrame) -> DataFrame:
@@ -77,12 +84,14 @@ def refresh_lot_hours(spark: SparkSession, data_dir: str, table: str, since: str
     """Rewrite the touched months of the lot_hours table at ``table`` and return the table."""
     months = touched_months(spark, data_dir, since)
     rows = lot_hours_for_months(spark, data_dir, months).withColumn("month", month_of("hour_ts"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.select(*LOT_HOURS_COLUMNS, "month").write.mode("overwrite")
-         .partitionBy("fleet", "month").parquet(table))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    schema = "bbl bigint, hour_ts timestamp_ntz, demand bigint, free_minutes bigint, fleet string, month string"
-    return spark.read.schema(schema).parquet(table).select(*LOT_HOURS_COLUMNS)
+    new = write_and_read(spark, rows.select(*LOT_HOURS_COLUMNS, "month"), f"refresh-{uuid.uuid4().hex}")
+    saved = spark.read.schema(LOT_HOURS_TABLE).parquet(table)
+    parts = ["fleet", "month"]
+    emptied = (saved.select(*parts).distinct().join(months, "month", "left_semi")
+               .join(new.select(*parts).distinct(), parts, "left_anti").collect())
+    (new.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(table))
+    # Overwriting by partition leaves those alone that have no rows any more.
+    for part in emptied:
+        new.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{table}/fleet={part.fleet}/month={part.month}")
+    return spark.read.schema(LOT_HOURS_TABLE).parquet(table).select(*LOT_HOURS_COLUMNS)
