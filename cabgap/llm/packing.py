@@ -30,23 +30,22 @@ PIECES = ("doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens
 def difference(lengths: list[int], parts: int) -> tuple[list[list[int]], int]:
     """Splits items into ``parts`` groups of nearly equal sums; returns the groups'
     item numbers and the largest sum."""
-    heap = []
-    for i, length in enumerate(lengths):
-        sums = np.zeros(parts, np.int64)
-        sums[0] = length
-        heap.append((-length, i, sums, [[i]] + [[] for _ in range(parts - 1)]))
+    heap = [(-length, i, [(length, [i])]) for i, length in enumerate(lengths)]
     heapq.heapify(heap)
     number = len(lengths)
     while len(heap) > 1:
-        _, _, sums_a, items_a = heapq.heappop(heap)
-        _, _, sums_b, items_b = heapq.heappop(heap)
-        sums = sums_a + sums_b[::-1]
-        order = np.argsort(-sums, kind="stable")
-        items = [items_a[k] + items_b[parts - 1 - k] for k in order.tolist()]
-        sums = sums[order]
-        heapq.heappush(heap, (int(sums[-1] - sums[0]), number, sums, items))
+        # Groups are listed from the fullest on, without the empty ones. The fullest of b
+        # go to empty places beside a, the others to the emptiest groups of a.
+        (_, _, a), (_, _, b) = heapq.heappop(heap), heapq.heappop(heap)
+        free = parts - len(a)
+        for place, (total, items) in zip(range(len(a) - 1, -1, -1), b[free:]):
+            a[place] = (a[place][0] + total, a[place][1] + items)
+        groups = sorted(a + b[:free], key=lambda g: -g[0])
+        least = groups[-1][0] if len(groups) == parts else 0
+        heapq.heappush(heap, (least - groups[0][0], number, groups))
         number += 1
-    return heap[0][3], int(heap[0][2][0])
+    groups = heap[0][2]
+    return [items for _, items in groups], groups[0][0]
 
 
 def balance(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -55,7 +54,7 @@ def balance(lengths: list[int], capacity: int) -> list[list[int]]:
     while True:
         groups, largest = difference(lengths, windows)
         if largest <= capacity:
-            return [g for g in groups if g]
+            return groups
         windows += 1
 
 
