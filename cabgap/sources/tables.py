@@ -71,6 +71,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("fleet", T.StringType()),
         T.StructField("listed_on", T.DateType()),
     ]),
+    "feed_files": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("layout", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]),
+    "lot_files": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]),
 }
 
 
