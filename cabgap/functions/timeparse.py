@@ -87,3 +87,9 @@ def minute_start(ts: Column) -> Column:
 def month_label(ts: Column) -> Column:
     """yyyy-MM of a timestamp_ntz."""
     return F.concat_ws("-", F.year(ts).cast("string"), F.lpad(F.month(ts).cast("string"), 2, "0"))
+
+
+def wall_seconds(ts: Column) -> Column:
+    """Seconds of the wall clock since 1970, for differences that no time zone shifts."""
+    return (F.unix_date(ts.cast("date")).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.second(ts))

@@ -9,6 +9,7 @@ from cabgap.functions.geo import (AF_FEET, CONE, ECC, FALSE_EASTING_FT, ORIGIN_L
 from cabgap.operators import spatial
 from cabgap.plans.common import inputs
 from cabgap.plans.feeds import VALID_PICKUPS_SQL
+from cabgap.plans.supply import FREE_MINUTES_SQL, free_pings
 from cabgap.sources import feeds
 
 
@@ -49,6 +50,13 @@ def nearest_lot(spark: SparkSession, data_dir: str) -> DataFrame:
                                   PICKUP_KEEP).select("record_id", "fleet", "pickup_ts", "bbl", "distance_ft"))
 
 
+def nearest_lot_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each free ping row with its nearest lot and the distance to its shape."""
+    return (spatial.match_nearest(free_pings(spark, data_dir), lots_xy(spark, data_dir),
+                                  ["vehicle_id", "fleet", "vendor", "ts"])
+            .select("vehicle_id", "fleet", "vendor", "ts", "lon", "lat", "bbl", "distance_ft"))
+
+
 def unmatched_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pickups with no lot inside the search square."""
     return (spatial.unmatched_points(valid_pickups(spark, data_dir), lots_xy(spark, data_dir),
@@ -149,3 +157,7 @@ WITH pk AS ({VALID_PICKUPS_SQL}), {lot_geometry_ctes()}, {nearest_ctes('pk', 'pk
 SELECT record_id, fleet, pickup_ts, lon, lat FROM pk
 WHERE NOT EXISTS (SELECT 1 FROM pk_pairs c WHERE c.lon = pk.lon AND c.lat = pk.lat)
 """
+
+NEAREST_LOT_PINGS_SQL = f"""WITH {lot_geometry_ctes()},
+fp AS (SELECT * FROM ({FREE_MINUTES_SQL}) WHERE isfinite(lon) AND isfinite(lat)), {nearest_ctes('fp', 'fp')}
+SELECT vehicle_id, fleet, vendor, ts, lon, lat, b.bbl, b.distance_ft FROM fp JOIN fp_best b USING (lon, lat)"""

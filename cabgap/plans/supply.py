@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgap.operators import occupancy
+from cabgap.operators import occupancy, spells
 from cabgap.plans.common import inputs, write_and_read
 from cabgap.plans.feeds import VALID_PINGS_SQL, VALID_TRIPS_SQL
 from cabgap.sources import feeds
@@ -60,6 +60,12 @@ def free_minutes_per_vehicle_minute(spark: SparkSession, data_dir: str) -> DataF
             .select("fleet", "vendor", "vehicle_id", "minute_ts", "pings"))
 
 
+def vacant_spells_job(spark: SparkSession, data_dir: str, max_gap_minutes: int = 10) -> DataFrame:
+    """Write how long vehicles stay free between riders, one row per spell, and return it."""
+    found = spells.vacant_spells(labelled_pings(spark, data_dir), max_gap_minutes)
+    return write_and_read(spark, found, "vacant_spells")
+
+
 def ping_occupancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping accounted for per (fleet, vendor): invalid, no trips, occupied, free."""
     (pings,) = inputs(spark, data_dir, "gps_pings")
@@ -117,3 +123,12 @@ SELECT tot.fleet, tot.vendor, tot.pings, tot.pings - coalesce(valid, 0) AS inval
        coalesce(occupied, 0) AS occupied, coalesce(free, 0) AS free
 FROM tot LEFT JOIN val USING (fleet, vendor) LEFT JOIN st USING (fleet, vendor)
 """
+
+VACANT_SPELLS_SQL = f"""WITH p AS (SELECT fleet, vendor, vehicle_id, ts, occupied FROM ({OCCUPANCY_LABELS_SQL})),
+o AS (SELECT *, row_number() OVER w AS i, lag(ts) OVER w AS before, lag(occupied) OVER w AS was FROM p
+      WINDOW w AS (PARTITION BY fleet, vendor, vehicle_id ORDER BY ts)),
+s AS (SELECT *, sum(CASE WHEN was = 0 AND occupied = 0 AND ts - before <= INTERVAL 10 MINUTE THEN 0 ELSE 1 END)
+                OVER (PARTITION BY fleet, vendor, vehicle_id ORDER BY i) AS spell FROM o)
+SELECT fleet, vendor, vehicle_id, min(ts) AS start_ts, max(ts) AS end_ts,
+       date_diff('second', min(ts), max(ts)) / 60 AS minutes, count(*) AS pings
+FROM s WHERE occupied = 0 GROUP BY fleet, vendor, vehicle_id, spell"""

@@ -67,7 +67,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
             .where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
             .select("request_id", "app_id",
                     parse_app_time(F.col("request_time")).alias("request_ts"),
-                    "lat", "lon", "outcome", "received_at")
+                    "lat", "lon", "outcome", "wav_request", "received_at")
             .where(F.col("request_ts").isNotNull()))
 
 

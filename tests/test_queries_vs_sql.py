@@ -8,7 +8,7 @@ import os
 import pytest
 
 import helpers
-from cabgap.plans import feeds, lot_hours, lot_study, matching, quality, stats, supply, temporal
+from cabgap.plans import feeds, lot_hours, lot_study, matching, quality, request_gap, stats, supply, temporal
 
 CASES = [
     (feeds.parse_trips, feeds.VALID_TRIPS_SQL),
@@ -18,6 +18,10 @@ CASES = [
     (feeds.repair_coordinates, feeds.REPAIRED_COORDINATES_SQL),
     (supply.occupancy_labels, supply.OCCUPANCY_LABELS_SQL),
     (supply.ping_occupancy_summary, supply.PING_OCCUPANCY_SUMMARY_SQL),
+    (supply.vacant_spells_job, supply.VACANT_SPELLS_SQL),
+    (matching.nearest_lot_pings, matching.NEAREST_LOT_PINGS_SQL),
+    (request_gap.ehail_street_gap_job, request_gap.EHAIL_STREET_GAP_SQL),
+    (request_gap.wav_request_gap, request_gap.WAV_REQUEST_GAP_SQL),
     (matching.project_lots, matching.PROJECT_LOTS_SQL),
     (matching.nearest_lot, matching.NEAREST_LOT_SQL),
     (lot_hours.ehail_demand_job, lot_hours.EHAIL_DEMAND_SQL),
