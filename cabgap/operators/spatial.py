@@ -38,9 +38,13 @@ def _finite_vertex(v: Column) -> Column:
     return (F.size(v) == 2) & is_finite(F.get(v, 0)) & is_finite(F.get(v, 1))
 
 
-def _xy_struct(v: Column) -> Column:
-    x, y = project_xy(F.get(v, 0), F.get(v, 1))
-    return F.struct(x.alias("x"), y.alias("y"))
+def _projected_ring(ring: Column, number: Column) -> Column:
+    """Finite vertices in feet, each with its ring's number: 0 is the outer ring."""
+    def vertex(v: Column) -> Column:
+        x, y = project_xy(F.get(v, 0), F.get(v, 1))
+        return F.struct(x.alias("x"), y.alias("y"), number.alias("ring"))
+
+    return F.transform(F.filter(ring, _finite_vertex), vertex)
 
 
 def _ring_edges(ring: Column) -> Column:
@@ -48,7 +52,7 @@ def _ring_edges(ring: Column) -> Column:
     n = F.size(ring)
     return F.transform(ring, lambda v, i: F.struct(
         v["x"].alias("x1"), v["y"].alias("y1"),
-        F.get(ring, (i + 1) % n)["x"].alias("x2"), F.get(ring, (i + 1) % n)["y"].alias("y2")))
+        F.get(ring, (i + 1) % n)["x"].alias("x2"), F.get(ring, (i + 1) % n)["y"].alias("y2"), v["ring"].alias("ring")))
 
 
 def project_lots(lots: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def project_lots(lots: DataFrame) -> DataFrame:
     """
     geometry = F.col("geometry")
     projected = F.transform(geometry, lambda p: F.filter(
-        F.transform(p, lambda r: F.transform(F.filter(r, _finite_vertex), _xy_struct)),
+        F.transform(p, _projected_ring),
         lambda r: F.size(r) >= 1))
     verts = F.flatten(F.flatten(F.col("xy")))
     polys = F.filter(
@@ -189,9 +193,9 @@ def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
     Groups without a candidate do not appear.
 
     Each candidate pair is exploded into its edges, so the crossing test and
-    the segment distance are plain codegen arithmetic. The three reductions
-    (per polygon: crossing parity and least distance; per lot: inside or
-    not; per point: the best lot) all group by keys that include the grid
+    the segment distance are plain codegen arithmetic. The four reductions
+    (per ring: crossing parity and least distance; per polygon: inside its outer
+    ring and none of its holes; per lot; per point: the best lot) all group by keys that include the grid
     cell and the point, so under either join strategy they reuse the join's
     partitioning and add no shuffle.
     """
@@ -205,13 +209,17 @@ def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
              .select(*point_key, "n", "x", "y", "bbl", "feature_no", "poly",
                      F.explode("es").alias("e")))
     x, y, e = F.col("x"), F.col("y"), F.col("e")
-    per_poly = edges.groupBy(*point_key, "n", "bbl", "feature_no", "poly").agg(
-        F.sum(F.when(_crosses(e, x, y), 1).otherwise(0)).alias("crossings"),
+    lot_key = [*point_key, "n", "bbl", "feature_no"]
+    per_ring = edges.groupBy(*lot_key, "poly", e["ring"].alias("ring")).agg(
+        (F.sum(F.when(_crosses(e, x, y), 1).otherwise(0)) % 2).alias("within"),
         F.min(_segment_dist2(e, x, y)).alias("d2"))
-    per_lot = per_poly.groupBy(*point_key, "n", "bbl", "feature_no").agg(
-        F.max(F.col("crossings") % 2).alias("inside"), F.min("d2").alias("d2"))
+    # Holes may overlap, so each is tested on its own.
+    outer = F.max(F.when(F.col("ring") == 0, F.col("within")).otherwise(0))
+    hole = F.max(F.when(F.col("ring") > 0, F.col("within")).otherwise(0))
+    per_poly = per_ring.groupBy(*lot_key, "poly").agg((outer > hole).alias("inside"), F.min("d2").alias("d2"))
+    per_lot = per_poly.groupBy(*lot_key).agg(F.max("inside").alias("inside"), F.min("d2").alias("d2"))
     scored = per_lot.withColumn(
-        "d", F.when(F.col("inside") == 1, F.lit(0.0)).otherwise(F.sqrt("d2")))
+        "d", F.when(F.col("inside"), F.lit(0.0)).otherwise(F.sqrt("d2")))
     best = scored.groupBy(*point_key, "n").agg(F.min(F.struct("d", "feature_no", "bbl")).alias("best"))
     return best.select(*keep, lon, lat, "n", F.col("best.bbl").alias("bbl"),
                        F.col("best.feature_no").alias("feature_no"),

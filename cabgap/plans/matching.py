@@ -90,7 +90,7 @@ lot_ok AS (SELECT bbl, feature_no, pi, ri, vi, v[1] AS lon, v[2] AS lat FROM lot
 lot_fv AS (SELECT bbl, feature_no, pi, ri, {x} AS x, {y} AS y,
                   row_number() OVER (PARTITION BY bbl, pi, ri ORDER BY vi) AS k,
                   count(*) OVER (PARTITION BY bbl, pi, ri) AS n FROM lot_ok),
-lot_edges AS (SELECT a.bbl, a.pi, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+lot_edges AS (SELECT a.bbl, a.pi, a.ri, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
               FROM lot_fv a JOIN lot_fv b ON a.bbl = b.bbl AND a.pi = b.pi AND a.ri = b.ri
               AND b.k = (a.k % a.n) + 1),
 lot_box AS (SELECT bbl, feature_no, min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax
@@ -108,8 +108,8 @@ def nearest_ctes(points: str, prefix: str, reach: float = 200.0) -> str:
 {prefix}_xy AS (SELECT lon, lat, {x} AS px, {y} AS py FROM {prefix}_pts),
 {prefix}_pairs AS (SELECT p.lon, p.lat, p.px, p.py, b.bbl, b.feature_no FROM {prefix}_xy p JOIN lot_box b
                    ON b.xmin <= p.px + {r} AND b.xmax >= p.px - {r} AND b.ymin <= p.py + {r} AND b.ymax >= p.py - {r}),
-{prefix}_poly AS (
-  SELECT c.lon, c.lat, c.bbl, c.feature_no, e.pi,
+{prefix}_ring AS (
+  SELECT c.lon, c.lat, c.bbl, c.feature_no, e.pi, e.ri,
          sum(CASE WHEN (e.y1 > c.py) <> (e.y2 > c.py)
                    AND c.px < (e.x2 - e.x1) * (c.py - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END) AS crossings,
          min(pow(e.x1 + (CASE WHEN (e.x2 - e.x1) * (e.x2 - e.x1) + (e.y2 - e.y1) * (e.y2 - e.y1) = 0 THEN 0
@@ -119,9 +119,12 @@ def nearest_ctes(points: str, prefix: str, reach: float = 200.0) -> str:
                    ELSE greatest(0.0, least(1.0, ((c.px - e.x1) * (e.x2 - e.x1) + (c.py - e.y1) * (e.y2 - e.y1))
                         / ((e.x2 - e.x1) * (e.x2 - e.x1) + (e.y2 - e.y1) * (e.y2 - e.y1)))) END) * (e.y2 - e.y1) - c.py, 2)) AS d2
   FROM {prefix}_pairs c JOIN lot_edges e ON e.bbl = c.bbl
-  GROUP BY c.lon, c.lat, c.bbl, c.feature_no, e.pi),
+  GROUP BY c.lon, c.lat, c.bbl, c.feature_no, e.pi, e.ri),
+{prefix}_poly AS (SELECT lon, lat, bbl, feature_no, min(d2) AS d2,
+                  bool_or(ri = 1 AND crossings % 2 = 1) AND NOT bool_or(ri > 1 AND crossings % 2 = 1) AS inside
+                  FROM {prefix}_ring GROUP BY lon, lat, bbl, feature_no, pi),
 {prefix}_lot AS (SELECT lon, lat, bbl, feature_no,
-                 CASE WHEN bool_or(crossings % 2 = 1) THEN 0.0 ELSE sqrt(min(d2)) END AS distance_ft
+                 CASE WHEN bool_or(inside) THEN 0.0 ELSE sqrt(min(d2)) END AS distance_ft
                  FROM {prefix}_poly GROUP BY lon, lat, bbl, feature_no),
 {prefix}_best AS (SELECT lon, lat, bbl, feature_no, distance_ft FROM (
    SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY distance_ft, feature_no) AS rn FROM {prefix}_lot)

@@ -108,3 +108,11 @@ def test_salted_hot_cells_give_the_same_matches(spark):
     salted = sorted(tuple(r) for r in match_nearest(many, lots_xy, ["pid", "copy"], groups_per_task=7)
                     .select("pid", "copy", "bbl", "distance_ft").collect())
     assert plain == salted and len(plain) > 0
+
+
+def test_point_in_two_overlapping_holes_is_outside(spark):
+    shape = [[square(0, 0, 100), square(20, 20, 40), square(40, 40, 40)]]
+    lots = spark.createDataFrame([(1, 0, shape)], "bbl long, feature_no long, geometry array<array<array<array<double>>>>")
+    points = spark.createDataFrame([(*deg(50, 50),), (*deg(10, 10),)], "lon double, lat double")
+    found = {r.lat: r.distance_ft for r in match_nearest(points, project_lots(lots), []).collect()}
+    assert 9 < found[deg(50, 50)[1]] < 11 and found[deg(10, 10)[1]] == 0
