@@ -3,13 +3,14 @@
 Only months touched since the last run are recomputed and rewritten (dynamic
 partition overwrite), so files of other months stay as they are. A month is
 touched when a row received after the cutoff has a pickup, dropoff or fix
-time in it, or when a late trip can change labels of pings in it: pings its
-interval covers, or every ping of a vehicle whose first valid trip it is.
+time in it, or when late trips change the label of an earlier ping in it: from free
+to occupied, or from dropped to either where the vehicle had no valid trip before.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,26 +30,24 @@ def touched_months(spark: SparkSession, data_dir: str, since: str) -> DataFrame:
     trips, pings = inputs(spark, data_dir, "taxi_trips", "gps_pings")
     cutoff = F.lit(since).cast("timestamp_ntz")
     valid_trips = feeds.parse_trips(trips)
-    new_trips = valid_trips.where(F.col("received_at") > cutoff)
+    new_trips, old_trips = (valid_trips.where(F.col("received_at") > cutoff), valid_trips.where(F.col("received_at") <= cutoff))
     # Each time counts on its own, whatever else is wrong with the row.
     late = trips.where(F.col("received_at") > cutoff).select(
         feeds.pickup_time(F.col("pickup_time")).alias("pickup_ts"), parse_vendor_time(F.col("dropoff_time")).alias("dropoff_ts"))
-    new_pings = feeds.parse_pings(pings).where(F.col("received_at") > cutoff)
-    old_keys = valid_trips.where(F.col("received_at") <= cutoff).select(*VEHICLE_KEY).distinct()
-    first_trip_keys = new_trips.select(*VEHICLE_KEY).distinct().join(old_keys, list(VEHICLE_KEY), "left_anti")
-    all_pings = feeds.parse_pings(pings)
-    # The first and last month of a trip are touched anyway, so pings are only matched to
-    # the few trips with a whole month between.
+    valid_pings = feeds.parse_pings(pings)
+    new_pings, old_pings = (valid_pings.where(F.col("received_at") > cutoff), valid_pings.where(F.col("received_at") <= cutoff))
+    key = list(VEHICLE_KEY)
+    first_trip_keys = new_trips.select(*key).distinct().join(old_trips.select(*key).distinct(), key, "left_anti")
+    entering = old_pings.join(first_trip_keys, key, "left_semi").select("ts")
+    # The first and last month of a trip are touched anyway, so labels are only compared
+    # for vehicles with one of the few trips that have a whole month between.
     long_trips = new_trips.where(F.trunc("dropoff_ts", "month") > F.add_months(F.trunc("pickup_ts", "month"), 1))
-    covered = (all_pings.join(long_trips.select(*VEHICLE_KEY, "pickup_ts", "dropoff_ts"), list(VEHICLE_KEY))
-               .where(F.col("ts").between(F.col("pickup_ts"), F.col("dropoff_ts"))).select("ts"))
-    entering = all_pings.join(first_trip_keys, list(VEHICLE_KEY), "left_semi").select("ts")
-    months = (late.select(month_of("pickup_ts").alias("month"))
-              .unionByName(late.select(month_of("dropoff_ts").alias("month")))
-              .unionByName(new_pings.select(month_of("ts").alias("month")))
-              .unionByName(covered.select(month_of("ts").alias("month")))
-              .unionByName(entering.select(month_of("ts").alias("month"))))
-    return months.where("month is not null").distinct()
+    under_long = occupancy.label_occupancy(old_pings.join(long_trips.select(*key).distinct(), key, "left_semi"), long_trips)
+    covered = (occupancy.label_occupancy(under_long.where("occupied = 1").drop("occupied"), old_trips)
+               .where("occupied = 0").select("ts"))
+    times = reduce(DataFrame.unionByName, [late.select(F.col("pickup_ts").alias("ts")), late.select(F.col("dropoff_ts").alias("ts")),
+                                           new_pings.select("ts"), covered, entering])
+    return times.where("ts is not null").select(month_of("ts").alias("month")).distinct()
 
 
 def lot_hours_for_months(spark: SparkSession, data_dir: str, months: DataFrame) -> DataFrame:
@@ -80,18 +79,39 @@ def lot_hours_for_months(spark: SparkSession, data_dir: str, months: DataFrame)
     return metrics.combine_lot_hours(demand, supply)
 
 
+def _by_month(lot_hours: DataFrame, name: str) -> DataFrame:
+    return lot_hours.groupBy("month").agg(F.count(F.lit(1)).alias(name))
+
+
 def refresh_lot_hours(spark: SparkSession, data_dir: str, table: str, since: str) -> DataFrame:
     """Rewrite the touched months of the lot_hours table at ``table`` and return the table."""
-    months = touched_months(spark, data_dir, since)
+    refresh_months(spark, data_dir, table, since)
+    return spark.read.schema(LOT_HOURS_TABLE).parquet(table).select(*LOT_HOURS_COLUMNS)
+
+
+def refresh_months(spark: SparkSession, data_dir: str, table: str, since: str) -> DataFrame:
+    """Refresh the lot_hours table at ``table`` and report what became of each month:
+    kept, rewritten, added or removed, with its rows before and after."""
+    run = f"refresh-{uuid.uuid4().hex}"
+    months = write_and_read(spark, touched_months(spark, data_dir, since), f"{run}/months")
     rows = lot_hours_for_months(spark, data_dir, months).withColumn("month", month_of("hour_ts"))
-    new = write_and_read(spark, rows.select(*LOT_HOURS_COLUMNS, "month"), f"refresh-{uuid.uuid4().hex}")
+    new = write_and_read(spark, rows.select(*LOT_HOURS_COLUMNS, "month"), f"{run}/rows")
     saved = spark.read.schema(LOT_HOURS_TABLE).parquet(table)
+    before = write_and_read(spark, _by_month(saved, "rows_before"), f"{run}/before")
     parts = ["fleet", "month"]
     emptied = (saved.select(*parts).distinct().join(months, "month", "left_semi")
                .join(new.select(*parts).distinct(), parts, "left_anti").collect())
     (new.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(table))
-    # Overwriting by partition leaves those alone that have no rows any more.
+    # Overwriting by partition leaves those alone that have no rows any more. A partitioned
+    # write of no rows replaces their files with none.
     for part in emptied:
-        new.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{table}/fleet={part.fleet}/month={part.month}")
-    return spark.read.schema(LOT_HOURS_TABLE).parquet(table).select(*LOT_HOURS_COLUMNS)
+        (new.drop(*parts).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+         .partitionBy("bbl").parquet(f"{table}/fleet={part.fleet}/month={part.month}"))
+    after = _by_month(spark.read.schema(LOT_HOURS_TABLE).parquet(table), "rows_after")
+    outcome = (F.when(F.col("touched").isNull(), "kept").when(F.col("rows_before") == 0, "added")
+               .when(F.col("rows_after") == 0, "removed").otherwise("rewritten"))
+    return (before.join(after, "month", "full").join(months.withColumn("touched", F.lit(True)), "month", "left")
+            .na.fill(0, ["rows_before", "rows_after"])
+            .select(F.to_date(F.concat("month", F.lit("-01"))).alias("month"), "rows_before", "rows_after", outcome.alias("outcome")))

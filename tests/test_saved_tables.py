@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from cabgap.functions.geo import wkt_number
 from cabgap.functions.timeparse import parse_app_time, parse_vendor_time
 from cabgap.plans import lot_hours, lot_study
 from cabgap.plans.common import month_of, write_table
-from cabgap.plans.refresh import refresh_lot_hours
+from cabgap.plans.refresh import refresh_months
 from cabgap.sources.tables import SCHEMAS
 
 
@@ -62,7 +63,11 @@ def test_refresh_empties_a_month(spark, tmp_path):
     write_table(before.select(*lot_hours.LOT_HOURS_COLUMNS, "month"), table, ["fleet", "month"])
     assert [r.free_minutes for r in spark.read.parquet(table).collect()] == [1]
     late.write.mode("append").parquet(str(tmp_path / "taxi_trips.parquet"))
-    assert refresh_lot_hours(spark, str(tmp_path), table, "2015-12-01 00:00:00").collect() == []
+    unreadable = late.withColumns({"pickup_time": F.lit("soon"), "dropoff_time": F.lit(None).cast("string")})
+    unreadable.write.mode("append").parquet(str(tmp_path / "taxi_trips.parquet"))
+    report = refresh_months(spark, str(tmp_path), table, "2015-12-01 00:00:00").collect()
+    assert [tuple(r) for r in report] == [(date(2015, 2, 1), 1, 0, "removed")]
+    assert not list((tmp_path / "lot_hours").rglob("*.parquet"))
 
 
 def test_exact_times_and_small_numbers(spark):
