@@ -45,7 +45,7 @@ def label_occupancy(pings: DataFrame, trips: DataFrame, key: Sequence[str] = VEH
 
     trip_rows = trips.select(*key, F.col("pickup_ts").alias("ts"),
                              F.col("dropoff_ts").alias("trip_end"))
-    # One shuffle by (key, bucket), shared by the sweep and the per-bucket summary.
+    # Partitioned by (key, bucket), as the sweep and the per-bucket summary both need it.
     stacked = (trip_rows.withColumn("kind", F.lit(0))
                .unionByName(pings.withColumn("kind", F.lit(1)), allowMissingColumns=True)
                .withColumn("bucket", hour_start(F.col("ts")))
@@ -57,9 +57,8 @@ def label_occupancy(pings: DataFrame, trips: DataFrame, key: Sequence[str] = VEH
     swept = stacked.withColumn("run_end", F.max("trip_end").over(sweep))
 
     # Carry-in per (key, bucket): latest dropoff of trips that started in an
-    # earlier bucket, and whether the key has any trip at all. The per-bucket
-    # summary reads the same (key, bucket) shuffle as the sweep, so each feed
-    # is read once and only small summary rows are shuffled by key.
+    # earlier bucket, and whether the key has any trip at all. Only the small
+    # summary rows are shuffled by key.
     per_bucket = stacked.groupBy(*key, "bucket").agg(
         F.max("trip_end").alias("trip_end"), F.max(1 - F.col("kind")).alias("is_trip"),
         F.max("kind").alias("has_ping"))
