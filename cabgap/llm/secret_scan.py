@@ -35,10 +35,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 FORMATS = [
     ("private_key", "PRIVATE KEY-----", re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([^-]+)-----END")),
     ("vendor_token", "_", re.compile(r"\b((?:gh[pousr]|sk_live|xox[abprs])_[A-Za-z0-9]{16,})")),
+    ("vendor_token", "xox", re.compile(r"\b(xox[abprs]-[A-Za-z0-9-]{16,})")),
     ("web_token", "eyJ", re.compile(r"\b(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)")),
     ("url_password", "://", re.compile(r"://[^\s/:@]{1,64}:([^\s/:@]{6,128})@")),
 ]
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: Tokens with a digit in or after their first run of letters. Others may be paths or titles.
+EARLY_DIGIT = re.compile(r"[A-Za-z]{0,40}[0-9]")
+#: Places where lower case, upper case and digits meet, but for the capital that begins a word.
+CHANGE = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[0-9])[A-Za-z]|(?<=[A-Z])[0-9]|(?<=[A-Za-z0-9][A-Z])[a-z]")
 HEX_BYTES = np.zeros(256, bool)
 HEX_BYTES[list(b"0123456789abcdef")] = True
 
@@ -59,6 +64,13 @@ def looks_random(value: str) -> bool:
     return entropy >= 3 and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
 
 
+def _like_words(value: str) -> bool:
+    """Whether a token with marks before its first digit reads like a path or a title:
+    fewer than 3 in 10 characters differ in type from the one before. In random tokens
+    about 6 in 10 do."""
+    return not EARLY_DIGIT.match(value) and len(CHANGE.findall(value)) < 0.3 * len(value)
+
+
 def candidates(text: str) -> Iterator[tuple[str, int, int, str]]:
     """Kind, start, end and value of every candidate; positions in code points."""
     lower = text.lower()
@@ -77,7 +89,7 @@ def candidates(text: str) -> Iterator[tuple[str, int, int, str]]:
             for m in pattern.finditer(text):
                 yield kind, m.start(1), m.end(1), m[1]
     for m in RANDOM.finditer(text):
-        if looks_random(m[0]) and any(c.isupper() for c in m[0]) and any(c.islower() for c in m[0]):
+        if looks_random(m[0]) and any(c.isupper() for c in m[0]) and any(c.islower() for c in m[0]) and not _like_words(m[0]):
             yield "random", m.start(), m.end(), m[0]
 
 
