@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cabgap.session import shared_dir
 
@@ -27,3 +28,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(table: DataFrame, order: list) -> DataFrame:
+    """``row`` (a struct of the columns) and ``number``, from 0 without gaps in ``order``.
+
+    Sorts by ranges over all tasks, then shifts each task's own numbers by the rows
+    before it. ``order`` names columns of ``row``. ``table`` must be a stored one, as the
+    sort reads it twice. Rows that are equal in ``order`` stand in the order of the files,
+    so many of them split up, too.
+    """
+    placed = stored(table.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("read"))
+                    .orderBy(*order, "read").select("row", F.monotonically_increasing_id().alias("place")), "ordered")
+    task = F.shiftright("place", 33)
+    # One row per task of the sort.
+    counts = placed.groupBy(task.alias("task")).agg(F.count("*").alias("rows"))
+    first = counts.select("task", (F.sum("rows").over(Window.orderBy("task")) - F.col("rows")).alias("first"))
+    return (placed.withColumn("task", task).join(F.broadcast(first), "task")
+            .select("row", (F.col("first") + F.col("place") - F.shiftleft("task", 33)).alias("number")))
