@@ -118,8 +118,8 @@ def _neighbour_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def near_words(words: DataFrame) -> DataFrame:
     """word, near and near_n: every ordered pair of ``words`` (distinct word, and n) that
     differ by exactly one inserted, deleted or replaced letter, with the second one's n."""
-    numbered = stored(words.select(F.monotonically_increasing_id().alias("id"), "word", "n"), "words")
-    keyed = stored(numbered.mapInArrow(_with_keys, "id bigint, word string, n bigint, key bigint, letters bigint"), "keys")
+    keyed = stored(words.select(F.monotonically_increasing_id().alias("id"), "word", "n").mapInArrow(
+        _with_keys, "id bigint, word string, n bigint, key bigint, letters bigint"), "keys")
     finder = keyed.select("id", "word", "key", "letters").mapInArrow(_neighbour_keys, "id bigint, letters bigint, key bigint")
     # One edit changes the set of letters by one on each side at most.
     met = (finder.alias("a").join(keyed.alias("b").hint("shuffle_hash"), "key")
@@ -144,6 +144,7 @@ def spelling_variants(words: DataFrame, factor: int = 5) -> DataFrame:
     """
     if factor <= 1:
         raise ValueError("factor must be above 1")
+    words = stored(words, "words")
     best = (near_words(words).groupBy("word")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")))
     fits = -F.col("best.less") >= factor * F.col("n")
