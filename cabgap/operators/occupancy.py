@@ -7,16 +7,17 @@ with every trip of the vehicle. It is done instead as a sort-and-sweep:
 * Trips (kind 0, carrying their dropoff) and pings (kind 1) are stacked and
   sorted per vehicle and time bucket by (time, kind). The running maximum
   dropoff at a ping covers every trip that started earlier in its bucket.
-* Trips that started in earlier buckets are summarised by a carry-in: the
-  greatest dropoff over all earlier buckets, taken from a small per
-  (vehicle, bucket) table with a running maximum ordered by bucket.
+* Trips that started in earlier buckets are summarised by a carry-in: one more
+  trip at the start of each bucket with pings, which ends with the latest
+  dropoff of all earlier buckets. It comes from a small per (vehicle, bucket)
+  table, aggregated before anything is shuffled.
 
-A ping is occupied when max(running dropoff, carry-in) >= its time. Both
+A ping is occupied when the running dropoff is at or after its time. Both
 trip ends are inclusive, overlapping trips still give one row per ping, and a
-reversed trip covers nothing. Partitioning by (vehicle, bucket) rather than
-by vehicle splits a hot vehicle (such as a placeholder id that sends a large
-share of all pings) over its hours, so no task holds one vehicle's whole year,
-and a trip of any length costs one row.
+reversed trip covers nothing. The pings are shuffled once, by (vehicle, bucket)
+rather than by vehicle. This splits a hot vehicle (such as a placeholder id that
+sends a large share of all pings) over its hours, so no task holds one vehicle's
+whole year, and a trip of any length costs one row.
 """
 
 from __future__ import annotations
@@ -41,43 +42,39 @@ def label_occupancy(pings: DataFrame, trips: DataFrame, key: Sequence[str] = VEH
     when ``keep_untracked`` is set.
     """
     key = list(key)
-    ping_cols = [c for c in pings.columns]
-
-    trip_rows = trips.select(*key, F.col("pickup_ts").alias("ts"),
-                             F.col("dropoff_ts").alias("trip_end"))
-    # Partitioned by (key, bucket), as the sweep and the per-bucket summary both need it.
-    stacked = (trip_rows.withColumn("kind", F.lit(0))
-               .unionByName(pings.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-               .withColumn("bucket", hour_start(F.col("ts")))
-               .repartition(*key, "bucket"))
-
-    # Sweep inside each (key, bucket): trips sort before pings at equal times.
-    sweep = (Window.partitionBy(*key, "bucket").orderBy("ts", "kind")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = stacked.withColumn("run_end", F.max("trip_end").over(sweep))
+    bucket = hour_start(F.col("ts")).alias("bucket")
+    rides = trips.select(*key, F.col("pickup_ts").alias("ts"), F.col("dropoff_ts").alias("trip_end"))
+    # A ping without a vehicle or a time belongs to no trip.
+    placed = pings.dropna(subset=[*key, "ts"])
 
     # Carry-in per (key, bucket): latest dropoff of trips that started in an
-    # earlier bucket, and whether the key has any trip at all. Only the small
-    # summary rows are shuffled by key.
-    per_bucket = stacked.groupBy(*key, "bucket").agg(
-        F.max("trip_end").alias("trip_end"), F.max(1 - F.col("kind")).alias("is_trip"),
-        F.max("kind").alias("has_ping"))
+    # earlier bucket, and whether the key has any trip at all.
+    per_bucket = (rides.select(*key, bucket, "trip_end", F.lit(1).alias("is_trip"), F.lit(0).alias("is_ping"))
+                  .unionByName(placed.select(*key, bucket, F.lit(0).alias("is_trip"), F.lit(1).alias("is_ping")),
+                               allowMissingColumns=True)
+                  .groupBy(*key, "bucket").agg(F.max("trip_end").alias("trip_end"), F.max("is_trip").alias("is_trip"),
+                                               F.max("is_ping").alias("has_ping")))
     by_key = Window.partitionBy(*key)
     earlier = by_key.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = (per_bucket
-             .withColumn("carry_end", F.max("trip_end").over(earlier))
-             .withColumn("has_trip", F.max("is_trip").over(by_key))
-             .where(F.col("has_ping") == 1)
-             .select(*key, "bucket", "carry_end", "has_trip"))
-    if not keep_untracked:
-        carry = carry.where(F.col("has_trip") == 1)
-
-    labelled = swept.where(F.col("kind") == 1).join(carry, [*key, "bucket"], "inner")
-    covered = F.greatest(F.col("run_end"), F.col("carry_end")) >= F.col("ts")
-    occupied = F.when(covered, 1).otherwise(0)
+             .select(*key, "has_ping", F.col("bucket").alias("ts"), F.max("trip_end").over(earlier).alias("trip_end"),
+                     F.max("is_trip").over(by_key).alias("has_trip"))
+             .where(F.col("has_ping") == 1).drop("has_ping"))
+
+    # Sweep inside each (key, bucket): trips and the carry-in sort before pings at equal times.
+    sweep = (Window.partitionBy(*key, "bucket").orderBy("ts", "kind")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = (rides.unionByName(carry, allowMissingColumns=True).withColumn("kind", F.lit(0))
+             .unionByName(placed.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+             .withColumn("bucket", bucket)
+             .withColumns({"run_end": F.max("trip_end").over(sweep), "tracked": F.max("has_trip").over(sweep) == 1})
+             .where("kind = 1"))
+    occupied = F.when(F.col("run_end") >= F.col("ts"), 1).otherwise(0)
     if keep_untracked:
-        occupied = F.when(F.col("has_trip") == 1, occupied)
-    return labelled.select(*ping_cols, occupied.cast("int").alias("occupied"))
+        occupied = F.when(F.col("tracked"), occupied)
+    else:
+        swept = swept.where("tracked")
+    return swept.select(*pings.columns, occupied.cast("int").alias("occupied"))
 
 
 def free_minutes(labelled: DataFrame) -> DataFrame:

@@ -105,8 +105,12 @@ def lot_cells(lots_xy: DataFrame, reach: float = DEFAULT_REACH_FT,
 def hot_cells(points_cells: DataFrame, groups_per_task: int) -> DataFrame:
     """Cells holding more than ``groups_per_task`` point groups, with the number of
     salts that splits each into pieces of about that size. At most
-    total groups / groups_per_task rows."""
-    counts = points_cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("groups"))
+    total groups / groups_per_task rows.
+
+    Groups are counted through ``n``, so this reads the same columns of the grouped
+    points as the match does, and Spark runs the grouping once for both.
+    """
+    counts = points_cells.groupBy("cx", "cy").agg(F.sum(F.least("n", F.lit(1))).alias("groups"))
     return (counts.where(F.col("groups") > groups_per_task)
             .select("cx", "cy", F.ceil(F.col("groups") / groups_per_task).cast("int").alias("salts")))
 
@@ -172,13 +176,15 @@ def _segment_dist2(e: Column, x: Column, y: Column) -> Column:
 
 def counted_points(points: DataFrame, keep: Sequence[str], lon: str = "lon",
                    lat: str = "lat") -> DataFrame:
-    """Finite points grouped by (keep, lon, lat), with ``n`` identical rows each.
+    """Finite points grouped by (keep, lon, lat), with ``n`` identical rows each, and x and y.
 
     Partial aggregation combines re-sent rows and hot keys map-side, and the
-    match below runs once per group instead of once per row.
+    match below runs once per group instead of once per row. x and y are aggregates
+    rather than derived from the keys: filters on them then stay above the grouping, so
+    all uses of the groups share one shuffle.
     """
-    located = points.where(is_finite(F.col(lon)) & is_finite(F.col(lat)))
-    return located.groupBy(*keep, lon, lat).agg(F.count(F.lit(1)).alias("n"))
+    located = project_points(points.where(is_finite(F.col(lon)) & is_finite(F.col(lat))), lon, lat)
+    return located.groupBy(*keep, lon, lat).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x"), F.min("y").alias("y"))
 
 
 def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
@@ -200,7 +206,7 @@ def match_counted(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
     partitioning and add no shuffle.
     """
     keep = list(keep)
-    pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
+    pre = counted_points(points, keep, lon, lat)
     pairs = candidate_pairs(pre, lots_xy, reach, cell, keep_cell=True, salt_by=[*keep, lon, lat],
                             groups_per_task=groups_per_task)
     point_key = ["cx", "cy", "salt", *keep, lon, lat]
@@ -245,7 +251,7 @@ def candidate_lots(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
                    lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Each point row paired with every candidate lot (bbl, feature_no)."""
     keep = list(keep)
-    pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
+    pre = counted_points(points, keep, lon, lat)
     pairs = candidate_pairs(pre, lots_xy, reach, cell).select(*keep, lon, lat, "n", "bbl",
                                                              "feature_no")
     return _expand(pairs)
@@ -256,5 +262,5 @@ def unmatched_points(points: DataFrame, lots_xy: DataFrame, keep: Sequence[str],
                      lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Point rows with no candidate lot at all, repeats kept."""
     keep = list(keep)
-    pre = project_points(counted_points(points, keep, lon, lat), lon, lat)
+    pre = counted_points(points, keep, lon, lat)
     return _expand(candidate_pairs(pre, lots_xy, reach, cell, how="left_anti").select(*keep, lon, lat, "n"))

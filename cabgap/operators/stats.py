@@ -46,25 +46,24 @@ def summary_stats(df: DataFrame, column: str, by: str | None = None) -> DataFram
 
 
 def box_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outlier counts."""
+    """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outlier counts.
+
+    Equal values are counted first, and the counts are joined with the quartiles once: a
+    value beyond a whisker lies beyond the fence behind it, so one pass finds both.
+    """
     by = list(by)
-    c = F.col(column)
-    quart = (df.groupBy(*by)
-             .agg(F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    c, n = F.col(column), F.col("n")
+    counted = df.where(c.isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("n"))
+    quart = (counted.groupBy(*by)
+             .agg(F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n).alias("_q"))
              .select(*by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                      F.col("_q")[2].alias("q3")))
-    iqr = F.col("q3") - F.col("q1")
-    lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    whiskers = (df.join(quart, by, "inner")
-                .groupBy(*by, "q1", "median", "q3")
-                .agg(F.min(F.when(c >= lo_fence, c)).alias("whisker_lo"),
-                     F.max(F.when(c <= hi_fence, c)).alias("whisker_hi")))
-    counted = (df.join(whiskers.select(*by, "whisker_lo", "whisker_hi"), by, "inner")
-               .groupBy(*by).agg(F.count_if((c < F.col("whisker_lo")) | (c > F.col("whisker_hi")))
-                                 .alias("outliers")))
-    return (whiskers.join(counted, by, "inner")
-            .select(*by, "q1", "median", "q3", "whisker_lo", "whisker_hi",
-                    F.col("outliers").cast("bigint")))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = c < F.col("q1") - reach, c > F.col("q3") + reach
+    return (counted.join(quart, by, "inner")
+            .groupBy(*by, "q1", "median", "q3")
+            .agg(F.min(F.when(~low, c)).alias("whisker_lo"), F.max(F.when(~high, c)).alias("whisker_hi"),
+                 F.sum(F.when(low | high, n).otherwise(0)).alias("outliers")))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10, by: str | None = None) -> DataFrame:

@@ -54,13 +54,14 @@ def ehail_demand_job(spark: SparkSession, data_dir: str, out: str | None = None)
     return write_and_read(spark, ehail_demand(spark, data_dir), "ehail_demand", path=out)
 
 
-def lot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_hours(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """The lot_hours rows that an analysis starts from.
 
-    They come from the saved table that the setting ``cabgap.lot_hours.table`` names, as
-    lot_hours_job has written it, or else are computed from the feeds.
+    They come from a saved table, as lot_hours_job has written it: ``hours_table``, or else
+    the one that the setting ``cabgap.lot_hours.table`` names. Without either they are
+    computed from the feeds.
     """
-    saved = spark.conf.get("cabgap.lot_hours.table", None)
+    saved = hours_table or spark.conf.get("cabgap.lot_hours.table", None)
     if saved:
         return spark.read.schema(LOT_HOURS_TABLE).parquet(saved).select(*LOT_HOURS_COLUMNS)
     return lot_hours_from_feeds(spark, data_dir)
@@ -89,14 +90,14 @@ def lot_metrics_job(spark: SparkSession, data_dir: str, out: str | None = None)
     return write_and_read(spark, table, "lot_metrics", path=out)
 
 
-def lot_metrics_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_metrics_rows(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Lot metrics computed in the plan (not written)."""
-    return metrics.lot_metrics(lot_hours(spark, data_dir))
+    return metrics.lot_metrics(lot_hours(spark, data_dir, hours_table=hours_table))
 
 
-def total_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_metrics(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """The total-segment rows of the lot metrics."""
-    return (lot_metrics_rows(spark, data_dir).where(F.col("segment") == "total")
+    return (lot_metrics_rows(spark, data_dir, hours_table=hours_table).where(F.col("segment") == "total")
             .select("bbl", "demand", "free_minutes", "unmet_ratio"))
 
 

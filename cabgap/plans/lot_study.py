@@ -33,15 +33,15 @@ def lot_dimension_job(spark: SparkSession, data_dir: str, out: str | None = None
     return write_and_read(spark, lot_dimension(spark, data_dir), "lot_dimension", path=out)
 
 
-def enriched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_totals(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Total lot metrics joined to the lot dimension."""
-    return L.enrich(total_metrics(spark, data_dir), lot_dimension(spark, data_dir),
+    return L.enrich(total_metrics(spark, data_dir, hours_table=hours_table), lot_dimension(spark, data_dir),
                     ("borough", "land_use", "land_use_desc", "lot_area", "bldg_area", "geometry"))
 
 
-def enrich_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_lots(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Every lot-segment metric row with its lot attributes; unknown lots dropped."""
-    return L.enrich(lot_metrics_rows(spark, data_dir), lot_dimension(spark, data_dir)).select(
+    return L.enrich(lot_metrics_rows(spark, data_dir, hours_table=hours_table), lot_dimension(spark, data_dir)).select(
         "bbl", "segment", "demand", "free_minutes", "unmet_ratio", "borough", "land_use",
         "land_use_desc", "lot_area", "bldg_area")
 
@@ -82,9 +82,9 @@ def top_unmet_active_lots(spark: SparkSession, data_dir: str, min_demand: int =
     return _top_active(spark, data_dir, min_demand, k)
 
 
-def ratio_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_buckets(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Total rows with bucket 1 served, 2 strained, 3 unmet."""
-    return total_metrics(spark, data_dir).withColumn("bucket", L.ratio_bucket(F.col("unmet_ratio")))
+    return total_metrics(spark, data_dir, hours_table=hours_table).withColumn("bucket", L.ratio_bucket(F.col("unmet_ratio")))
 
 
 def ratio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,16 +93,16 @@ def ratio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.withColumn("outlier", F.col("band") == 4)
 
 
-def overall_bucket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.tertiles(total_metrics(spark, data_dir), "unmet_ratio")
+def overall_bucket_rows(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
+    return L.tertiles(total_metrics(spark, data_dir, hours_table=hours_table), "unmet_ratio")
 
 
-def overall_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_buckets(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Every lot labelled Top/Middle/Bottom third by ratio, cuts from active lots.
 
     Also exports the Manhattan lots with their labels as CSV.
     """
-    rows = overall_bucket_rows(spark, data_dir).select("bbl", "demand", "free_minutes",
+    rows = overall_bucket_rows(spark, data_dir, hours_table=hours_table).select("bbl", "demand", "free_minutes",
                                                        "unmet_ratio", "spatial_bkt")
     saved = write_and_read(spark, rows, "overall_buckets")
     dim = lot_dimension(spark, data_dir)
@@ -212,18 +212,18 @@ def map_layers_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved
 
 
-def borough_ratio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_ratio_summary(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Demand, free minutes and ratio of sums per borough and segment, mapped lots only."""
-    e = enrich_lots(spark, data_dir).where(F.col("borough").isNotNull())
+    e = enrich_lots(spark, data_dir, hours_table=hours_table).where(F.col("borough").isNotNull())
     g = e.groupBy("borough", "segment").agg(
         F.count(F.lit(1)).alias("lots"), F.sum("demand").cast("bigint").alias("demand"),
         F.sum("free_minutes").cast("bigint").alias("free_minutes"))
     return g.withColumn("unmet_ratio", metrics.ratio(F.col("demand"), F.col("free_minutes")))
 
 
-def land_use_ratio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_use_ratio_profile(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Lots, demand, free minutes and ratio of sums per land-use code."""
-    e = enriched_totals(spark, data_dir)
+    e = enriched_totals(spark, data_dir, hours_table=hours_table)
     g = e.groupBy("land_use").agg(
         F.max("land_use_desc").alias("land_use_desc"), F.count(F.lit(1)).alias("lots"),
         F.sum("demand").cast("bigint").alias("demand"),

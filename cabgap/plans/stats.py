@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabgap.operators import stats
 from cabgap.operators.lots import ratio_band, ratio_bucket
 from cabgap.plans.lot_hours import LOT_HOURS_CTES, total_metrics
-from cabgap.plans.lot_study import (LOT_DIMENSION_CTES, log_supply, lot_dimension,
+from cabgap.plans.lot_study import (LOT_DIMENSION_CTES, lot_dimension,
                                     overall_bucket_rows)
 
 RATIO_PS = (0.66, 0.90, 0.95, 0.99)
@@ -37,15 +37,10 @@ def summary_stats_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers per borough for log supply, unmet ratio and lot area."""
     dim = lot_dimension(spark, data_dir).select("bbl", "borough", "lot_area")
-    logs = log_supply(spark, data_dir).select("bbl", F.lit("log_total").alias("measure"),
-                                              F.col("log_total").alias("value"))
-    t = total_metrics(spark, data_dir).select("bbl", "unmet_ratio")
-    ratios = t.select("bbl", F.lit("unmet_ratio").alias("measure"), F.col("unmet_ratio").alias("value"))
-    areas = (t.join(dim, "bbl", "inner")
-             .select("bbl", F.lit("lot_area").alias("measure"), F.col("lot_area").alias("value")))
-    values = (logs.unionByName(ratios).join(dim.select("bbl", "borough"), "bbl", "inner")
-              .unionByName(areas.join(dim.select("bbl", "borough"), "bbl", "inner")))
-    values = values.where(F.col("value").isNotNull() & F.col("borough").isNotNull())
+    free = F.col("free_minutes")
+    lots = total_metrics(spark, data_dir).join(dim, "bbl", "inner").withColumn("log_total", F.when(free > 0, F.ln(free)))
+    values = (lots.unpivot("borough", ["log_total", "unmet_ratio", "lot_area"], "measure", "value")
+              .where(F.col("value").isNotNull() & F.col("borough").isNotNull()))
     return stats.box_stats(values, "value", ["measure", "borough"])
 
 

@@ -15,10 +15,10 @@ STUDY_END = "2016-01-01 00:00:00"
 
 
 def hourly_panel(spark: SparkSession, data_dir: str, start: str = STUDY_START,
-                 end: str = STUDY_END) -> DataFrame:
+                 end: str = STUDY_END, hours_table: str | None = None) -> DataFrame:
     """The hourly panel computed in the plan (not written)."""
     calendar = temporal.hour_calendar(spark, start, end)
-    return temporal.hourly_panel(calendar, metrics.city_hours(lot_hours(spark, data_dir)))
+    return temporal.hourly_panel(calendar, metrics.city_hours(lot_hours(spark, data_dir, hours_table=hours_table)))
 
 
 def city_hourly_panel_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -26,9 +26,9 @@ def city_hourly_panel_job(spark: SparkSession, data_dir: str, out: str | None =
     return write_and_read(spark, hourly_panel(spark, data_dir), "hourly_panel", path=out)
 
 
-def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_trend(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Weekly demand and supply per fleet, totals and ratios."""
-    return temporal.weekly_trend(hourly_panel(spark, data_dir))
+    return temporal.weekly_trend(hourly_panel(spark, data_dir, hours_table=hours_table))
 
 
 def trimmed_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,14 @@ def trimmed_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.trim_weeks(weekly_trend(spark, data_dir))
 
 
-def day_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_of_week_profile(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Mean hourly demand and supply per weekday, with ratios of the means."""
-    return temporal.profile(hourly_panel(spark, data_dir), ["day_of_week"])
+    return temporal.profile(hourly_panel(spark, data_dir, hours_table=hours_table), ["day_of_week"])
 
 
-def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_day_profile(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
     """Mean demand and supply per hour of day, for weekdays and weekends."""
-    return temporal.profile(hourly_panel(spark, data_dir), ["day_type", "hour"])
+    return temporal.profile(hourly_panel(spark, data_dir, hours_table=hours_table), ["day_type", "hour"])
 
 
 def hourly_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,9 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_b = list((b - a).items())[:limit]
     return (f"spark rows {sum(a.values())}, sql rows {sum(b.values())}; "
             f"only in spark {only_a}; only in sql {only_b}")
+
+
+def executed_plan(df) -> str:
+    """The physical plan as it ran, after ``df`` was collected, without the initial one."""
+    plan = df._jdf.queryExecution().toString()
+    return plan[plan.index("== Physical Plan =="):].split("== Initial Plan ==")[0]

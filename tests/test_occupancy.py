@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
+import helpers
 from cabgap.operators.occupancy import free_minutes, label_occupancy
 
 T0 = dt.datetime(2015, 3, 1, 10, 0, 0)
@@ -76,3 +78,20 @@ def test_matches_brute_force_on_random_vehicles(spark):
     got = sorted(_labels(label_occupancy(p, t)))
     want = sorted((v, ts, int(any(tv == v and a <= ts <= b for tv, a, b in trips))) for v, ts in pings)
     assert got == want
+
+
+def test_pings_without_vehicle_or_time_drop(spark):
+    p, t = _frames(spark, [("A", T0), (None, T0), ("A", None)], [("A", T0, T0), (None, T0, T0), ("A", None, T0)])
+    assert _labels(label_occupancy(p, t)) == [("A", T0, 1)]
+    assert _labels(label_occupancy(p, t, keep_untracked=True)) == [("A", T0, 1)]
+
+
+def test_whole_pings_are_shuffled_once(spark, tmp_path):
+    p, t = _frames(spark, [("A", T0)], [("A", T0, T0)])
+    p.write.parquet(str(tmp_path / "pings"))
+    labelled = label_occupancy(spark.read.parquet(str(tmp_path / "pings")), t)
+    labelled.collect()
+    plan = helpers.executed_plan(labelled)
+    # Rows with coordinates are read once and go through one exchange; the summary has none.
+    assert len(re.findall(r"FileScan parquet \[[^\]]*lat#", plan)) == 1
+    assert plan.count("Join") == 0 and len(re.findall("- Exchange", plan)) == 3

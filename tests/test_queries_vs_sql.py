@@ -24,6 +24,8 @@ CASES = [
     (request_gap.wav_request_gap, request_gap.WAV_REQUEST_GAP_SQL),
     (matching.project_lots, matching.PROJECT_LOTS_SQL),
     (matching.nearest_lot, matching.NEAREST_LOT_SQL),
+    (matching.candidate_lots, matching.CANDIDATE_LOTS_SQL),
+    (matching.unmatched_pickups, matching.UNMATCHED_PICKUPS_SQL),
     (lot_hours.ehail_demand_job, lot_hours.EHAIL_DEMAND_SQL),
     (lot_hours.ehail_outcome_by_lot, lot_hours.EHAIL_OUTCOME_BY_LOT_SQL),
     (lot_hours.lot_hours_job, lot_hours.LOT_HOURS_SQL),
@@ -39,6 +41,7 @@ CASES = [
     (temporal.weekly_trend, temporal.WEEKLY_TREND_SQL),
     (temporal.day_of_week_profile, temporal.DAY_OF_WEEK_PROFILE_SQL),
     (stats.ratio_percentiles, stats.RATIO_PERCENTILES_SQL),
+    (stats.borough_box_stats, stats.BOROUGH_BOX_STATS_SQL),
     (stats.ratio_histogram, stats.RATIO_HISTOGRAM_SQL),
     (quality.trip_feed_quality, quality.TRIP_FEED_QUALITY_SQL),
     (quality.feed_repeats, quality.FEED_REPEATS_SQL),

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+import helpers
 from cabgap.functions.geo import project_xy_py
 from cabgap.operators.spatial import match_nearest, project_lots, unmatched_points
 
@@ -116,3 +117,11 @@ def test_point_in_two_overlapping_holes_is_outside(spark):
     points = spark.createDataFrame([(*deg(50, 50),), (*deg(10, 10),)], "lon double, lat double")
     found = {r.lat: r.distance_ft for r in match_nearest(points, project_lots(lots), []).collect()}
     assert 9 < found[deg(50, 50)[1]] < 11 and found[deg(10, 10)[1]] == 0
+
+
+def test_hot_cells_are_counted_from_the_grouped_points(spark, tmp_path):
+    lots_xy, pts = _inputs(spark)
+    pts.crossJoin(spark.range(40).withColumnRenamed("id", "copy")).write.parquet(str(tmp_path / "points"))
+    matched = match_nearest(spark.read.parquet(str(tmp_path / "points")), lots_xy, ["pid", "copy"], groups_per_task=7)
+    assert len(matched.collect()) > 0
+    assert helpers.executed_plan(matched).count("FileScan parquet") == 1
