@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from cabgap.session import shared_dir
 
 
+#: Keys with at least this share of all rows are frequent; there can't be more than its inverse.
+FREQUENT = 1e-4
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -46,3 +50,17 @@ def numbered(table: DataFrame, order: list) -> DataFrame:
     first = counts.select("task", (F.sum("rows").over(Window.orderBy("task")) - F.col("rows")).alias("first"))
     return (placed.withColumn("task", task).join(F.broadcast(first), "task")
             .select("row", (F.col("first") + F.col("place") - F.shiftleft("task", 33)).alias("number")))
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined by ``key`` with ``counted``, a stored table with one row per key and
+    ``times``, how many of ``rows`` have it.
+
+    Frequent keys would fill single tasks of a join by key. They are few, so they are sent
+    to all tasks, and only the other rows are shuffled.
+    """
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    is_frequent = F.col("times") > FREQUENT * total
+    frequent = F.broadcast(counted.where(is_frequent).drop("times"))
+    return (rows.join(frequent, key)
+            .unionByName(rows.join(frequent, key, "left_anti").join(counted.where(~is_frequent).drop("times"), key)))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgap.llm.common import read_table, stored
+from cabgap.llm.common import join_counted, read_table, stored
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ["assign", "access", "hex", "private_key", "vendor_token", "web_token", "url_password", "random"]
@@ -33,11 +33,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Kind, a string that every match contains, and the pattern; group 1 is the secret.
 FORMATS = [
-    ("private_key", "PRIVATE KEY-----", re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([^-]+)-----END")),
+    ("private_key", "PRIVATE KEY-----", re.compile(r"-----BEGIN [A-Z ]*+(?<=PRIVATE KEY)-----((?:[^-]|-(?!----))+)-----END")),
     ("vendor_token", "_", re.compile(r"\b((?:gh[pousr]|sk_live|xox[abprs])_[A-Za-z0-9]{16,})")),
     ("vendor_token", "xox", re.compile(r"\b(xox[abprs]-[A-Za-z0-9-]{16,})")),
     ("web_token", "eyJ", re.compile(r"\b(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)")),
-    ("url_password", "://", re.compile(r"://[^\s/:@]{1,64}:([^\s/:@]{6,128})@")),
+    ("url_password", "://", re.compile(r"://[^\s/:@]++:([^\s/:@]{6,}+)@")),
 ]
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}")
 #: Tokens with a digit in or after their first run of letters. Others may be paths or titles.
@@ -109,9 +109,10 @@ def ownership(spans: DataFrame) -> DataFrame:
     """Distinct repositories and owners per secret. ``spans`` has secret, repository and
     owner. Each step combines before it shuffles, so a value in a third of all texts
     arrives as a few rows."""
-    return (spans.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
-            .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
+    return (spans.groupBy("secret", "owner", "repository").agg(F.count("*").alias("times"))
+            .groupBy("secret", "owner").agg(F.count("*").alias("repositories"), F.sum("times").alias("times"))
+            .groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"),
+                                   F.sum("times").alias("times")))
 
 
 def judged_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
@@ -135,7 +136,7 @@ def judged_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "so
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     verdict = (F.when(F.col("owners") >= example_owners, "example")
                .when(F.col("random"), "live").otherwise("weak"))
-    judged = (spans.join(ownership(spans), "secret")
+    judged = (join_counted(spans, stored(ownership(spans), "owners"), "secret")
               .withColumn("verdict", verdict)
               .where("kind != 'random' or verdict = 'live'")
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
@@ -150,7 +151,8 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     Overlapping spans are covered by one mark. A column n_chars follows the new text.
     """
-    found = judged_secrets(docs)
+    whole = docs.select(F.struct("*").alias("whole"), "text", F.col("doc_id").alias("repository"), F.col("source").alias("owner"))
+    found = judged_secrets(whole, "repository", "owner")
     bad = F.filter("secrets", lambda s: s["verdict"] != "example")
     # Texts between the spans, joined by marks; "at" is the end of what is done already.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
@@ -163,11 +165,11 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     rest = lambda state: F.concat(state["done"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.length("text")))
     text = F.when(F.size(bad) > 0, F.aggregate(bad, start, step, rest)).otherwise(F.col("text"))
-    clean = found.withColumn("text", text)
+    clean = found.withColumn("text", text).withColumn("whole", F.col("whole").withField("text", F.col("text")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size(bad) > 0, F.length("text")).otherwise(F.col("n_chars"))
-                                 .cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        length = F.when(F.size(bad) > 0, F.length("text")).otherwise(F.col("whole.n_chars"))
+        clean = clean.withColumn("whole", F.col("whole").withField("n_chars", length.cast(docs.schema["n_chars"].dataType)))
+    return clean.select("whole.*")
 
 
 def _listed(spans: Column) -> Column:

@@ -9,6 +9,7 @@ documents costs no task more than any other run.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgap.llm.common import read_table, stored
+from cabgap.llm.common import join_counted, read_table, stored
 
-SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
-CLAUSE_END = re.compile(r"[,;:|]\s+")
-WORD = re.compile(r"\S+\s*")
+#: Letters of scripts without blanks between words: Thai to Khmer, Kana, Han.
+SOLID = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+SOLID_LETTER = re.compile(f"[{SOLID}]")
+SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？｡।۔؟]+\s*|\n\s*")
+CLAUSE_END = re.compile(r"[,;:|]\s+|[，、；：]\s*")
+#: A word, or one letter of a script without blanks, and the blanks after it.
+WORD = re.compile(rf"(?:[{SOLID}]|[^\s{SOLID}]+)\s*")
+#: In text without punctuation, one word in so many ends a part.
+CUTS = 8
 
 
 def _ends(pattern: re.Pattern, text: str, start: int, end: int) -> list[int]:
@@ -32,15 +39,17 @@ def sentences(text: str, longest: int = 25) -> list[tuple[int, int]]:
     """Start and end of each sentence; together they are the whole text.
 
     A sentence that may have over ``longest`` words is cut into clauses, so that an
-    edited or foreign beginning doesn't hide the rest of it. What is still longer, such
-    as a word repeated all over, is cut after each ``longest`` words.
+    edited or foreign beginning doesn't hide the rest of it. What is still longer is cut
+    after words that their hash picks, so that both copies of a passage are cut alike
+    wherever they begin. Without such a word for long, as in a word repeated all over, a
+    part ends after ``longest`` words.
     """
     spans, start = [], 0
     for end in _ends(SENTENCE_END, text, 0, len(text)):
         # A word and its blank take two characters at least.
         for part in _ends(CLAUSE_END, text, start, end) if end - start > 2 * longest else [end]:
             if part - start > 2 * longest:
-                for cut in _ends(WORD, text, start, part)[longest - 1:-1:longest]:
+                for cut in _cuts(text, start, part, longest):
                     spans.append((start, cut))
                     start = cut
             if part > start:
@@ -49,12 +58,33 @@ def sentences(text: str, longest: int = 25) -> list[tuple[int, int]]:
     return spans
 
 
+def _cuts(text: str, start: int, end: int, longest: int) -> list[int]:
+    words = [m.end() for m in WORD.finditer(text, start, end)]
+    if len(words) <= longest:
+        return []
+    cuts, last = [], -1
+    for k, (begin, stop) in enumerate(zip([start, *words], words[:-1])):
+        if crc32(text[begin:stop].strip().encode()) % CUTS == 0 and k > last + 1:
+            cuts.append(stop)
+            last = k
+        elif k - last >= 4 * longest:
+            for n in range(last + longest, k + 1, longest):
+                cuts.append(words[n])
+                last = n
+    return cuts
+
+
 def run_hashes(text: str, least: int = 2, least_words: int = 20) -> tuple[np.ndarray, np.ndarray]:
     """Hash and length of the run that starts at each sentence: ``least`` sentences, and
-    more until it has ``least_words`` words. Length 0: the text ends before that."""
-    parts = [text[s:e].split() for s, e in sentences(text)]
+    more until it has ``least_words`` words. Length 0: the text ends before that. Two
+    letters of a script without blanks count as a word."""
+    spans = sentences(text)
+    parts = [text[s:e].split() for s, e in spans]
     n = len(parts)
-    words = np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))
+    sizes = np.array([len(p) for p in parts], np.int64)
+    if SOLID_LETTER.search(text):
+        sizes += [len(SOLID_LETTER.findall(text, s, e)) // 2 for s, e in spans]
+    words = np.concatenate(([0], np.cumsum(sizes)))
     ends = np.maximum(np.searchsorted(words, words[:n] + least_words), np.arange(n) + least)
     hashes, lengths = np.zeros(n, np.int64), np.where(ends <= n, ends - np.arange(n), 0)
     keys = [xxhash.xxh64_digest(" ".join(p)) if p else b"" for p in parts]
@@ -108,15 +138,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     per_doc = stored(docs.select("doc_id", key.alias("doc"), runs().alias("runs")), "runs")
     each = per_doc.select("doc_id", "doc", F.explode("runs").alias("r")).select("doc_id", "doc", "r.*")
-    repeated = (each.groupBy("run").agg(F.min(F.struct("doc_id", "doc", "at")).alias("first"),
-                                        F.count("*").alias("times"))
-                .where("times > 1").select("run", "first"))
-    later = each.join(repeated, "run").where(~F.struct("doc_id", "doc", "at").eqNullSafe(F.col("first")))
+    repeated = stored(each.groupBy("run").agg(F.min(F.struct("doc_id", "doc", "at")).alias("first"),
+                                              F.count("*").alias("times")).where("times > 1"), "repeated")
+    later = join_counted(each, repeated, "run").where(~F.struct("doc_id", "doc", "at").eqNullSafe(F.col("first")))
     gone = (later.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at"))
             .groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("removed")))
-    return (docs.drop("removed").withColumn("_doc", key)
-            .join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
-            .withColumn("text", without()))
+    columns = [c for c in docs.columns if c != "removed"]
+    return (docs.select(F.struct(*columns).alias("row"), key.alias("doc")).join(gone, "doc", "left")
+            .select("row.*", "removed").withColumn("text", without()))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
