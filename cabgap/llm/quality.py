@@ -1,7 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every text is measured once. Quantile sketches of the measures are built per language
-and source and merged per language for sources with few texts. A text is rejected when
+and source and merged per language; the fewer texts a source has, the more its limits
+follow those of its language. A text is rejected when
 a measure lies far outside the middle half of its own group, so a source of tables or
 verse is judged by its own habits, not by a cutoff fixed for prose.
 """
@@ -18,7 +19,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Measure, and the least width that the middle half of a group is taken to have: where
 #: nearly all texts agree, small differences are no reason to reject one.
-MEASURES = {"word_length": 0.4, "symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.08}
+MEASURES = {"word_length": 0.4, "symbol_share": 0.02, "dup_line_share": 0.07, "repeat_share": 0.06}
 MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *MEASURES)
 
 
@@ -78,12 +79,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             .drop("_windows", "_n_lines"))
 
 
-def group_limits(measured: DataFrame, min_texts: int = 200, reach: float = 6.0) -> DataFrame:
+def group_limits(measured: DataFrame, steady: int = 200, reach: float = 6.0) -> DataFrame:
     """Per language and source, the least and greatest value allowed of each measure.
 
-    Limits lie ``reach`` times the width of the middle half beyond it. A source with
-    fewer than ``min_texts`` texts takes those of its language. Texts that fail the base
-    rules don't count.
+    Limits lie ``reach`` times the width of the middle half beyond it. They are means of the
+    source's and its language's own limits, the language's counting as much as ``steady``
+    texts do. Texts that fail the base rules don't count.
     """
     sketches = measured.where("not base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
@@ -92,10 +93,14 @@ def group_limits(measured: DataFrame, min_texts: int = 200, reach: float = 6.0)
     both = sketches.join(language, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def limits(name: str, least_width: float) -> Column:
-        sketch = F.when(F.col("n") >= min_texts, F.col(name)).otherwise(F.col(f"_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        width = reach * F.greatest(high - low, F.lit(least_width))
-        return F.struct((low - width).alias("least"), (high + width).alias("most")).alias(f"{name}_limits")
+        def of(sketch: str) -> tuple[Column, Column]:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            width = reach * F.greatest(high - low, F.lit(least_width))
+            return low - width, high + width
+
+        own = F.col("n") / (F.col("n") + steady)
+        least, most = (here * own + there * (1 - own) for here, there in zip(of(name), of(f"_{name}")))
+        return F.struct(least.alias("least"), most.alias("most")).alias(f"{name}_limits")
 
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
                        *[limits(m, w) for m, w in MEASURES.items()])
