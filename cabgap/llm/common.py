@@ -12,6 +12,8 @@ from cabgap.session import shared_dir
 
 #: Keys with at least this share of all rows are frequent; there can't be more than its inverse.
 FREQUENT = 1e-4
+#: Pieces of work up to this number get a task each, also on a small cluster.
+TASKS = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +36,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def task_count(spark: SparkSession, pieces: int) -> int:
+    """Tasks for ``pieces`` of work: one for each while they are few, then as many as suit the cluster."""
+    return max(1, min(pieces, max(TASKS, 8 * spark.sparkContext.defaultParallelism)))
+
+
 def numbered(table: DataFrame, order: list) -> DataFrame:
     """``row`` (a struct of the columns) and ``number``, from 0 without gaps in ``order``.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabgap.llm.common import stored
+from cabgap.llm.common import stored, task_count
 from cabgap.llm.token_files import IDS, open_folder
 from cabgap.llm.tokenizer import END_OF_TEXT_ID
 
@@ -48,7 +48,7 @@ def count_tokens(spark: SparkSession, folder: str, separator: int = END_OF_TEXT_
                      pa.array([ends], pa.list_(pa.int64()))], ["file", "block", "n_ids", "ends"])
 
     # The listing is small, so it must be dealt out by number, not by size.
-    found = stored(blocks.repartition(max(1, blocks.count())).mapInArrow(search, FOUND), "separators")
+    found = stored(blocks.repartition(task_count(spark, blocks.count())).mapInArrow(search, FOUND), "separators")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select("file", "block", F.size("ends").alias("n"),
                            F.try_element_at("ends", F.lit(-1)).alias("last")).select(

@@ -12,6 +12,7 @@ reads forward and resumes at any slot without an index.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabgap.llm.common import read_table, stored, work_folder
+from cabgap.llm.common import read_table, stored, task_count, work_folder
 from cabgap.llm.token_files import IDS, new_file, open_folder
 from cabgap.llm.tokenizer import END_OF_TEXT_ID, default_folder, encoder
 
@@ -101,12 +102,17 @@ def write_in_training_order(docs: DataFrame, folder: str, key: int = 2024, lengt
 
     Texts are encoded twice, to count the sequences first: that costs processor time, but
     no second copy of the ids on disk. A null or empty text is its end-of-text id alone.
-    An empty table gives no shards and no rows.
+    An empty table gives no shards and no rows. Repeated rows and null doc_ids are
+    documents like any others; other columns are not read. ``docs`` must be a stored table,
+    so that both readings, and those after a lost task, meet the same rows in the same order.
     """
     tokenizer = tokenizer_dir or default_folder()
     counts = stored(cut_sequences(docs, length, tokenizer, count_only=True).select("part", "number"), "counts")
     total = counts.agg(F.sum("number")).first()[0] or 0
-    shards = max(1, -(-total // per_shard))
+    shards = -(-total // per_shard)
+    tasks = task_count(docs.sparkSession, shards)
+    # Each task writes a range of whole shards.
+    task = F.floor(F.col("shard") / max(1, -(-shards // tasks))).cast("int")
     # One row per input task.
     first = counts.select("part", (F.sum("number").over(Window.orderBy("part")) - F.col("number")).alias("first"))
 
@@ -118,13 +124,17 @@ def write_in_training_order(docs: DataFrame, folder: str, key: int = 2024, lengt
                .withColumn("slot", slot(F.col("first") + F.col("number")))
                .withColumn("shard", (F.col("slot") / per_shard).cast("int"))
                .select("slot", "shard", "doc_ids", "tokens")
-               .repartitionById(shards, F.col("shard")).sortWithinPartitions("slot"))
+               .repartitionById(tasks, task).sortWithinPartitions("slot"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
-        with new_file(folder, f"shard-{shard:06d}.bin") as out:
+        open_shard = None
+        with ExitStack() as files:
             for batch in batches:
-                for tokens in batch.column(3):
+                for shard, tokens in zip(batch.column(1).to_pylist(), batch.column(3)):
+                    if shard != open_shard:
+                        files.close()
+                        out = files.enter_context(new_file(folder, f"shard-{shard:06d}.bin"))
+                        open_shard = shard
                     out.write(tokens.as_buffer())
                 slots = batch.column(0).to_numpy()
                 yield pa.RecordBatch.from_arrays(
