@@ -6,6 +6,7 @@ import base64
 import os
 from functools import cache
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -44,6 +45,13 @@ class Encoder:
             slow.encode_special_tokens = not control
             return slow.encode(text, add_special_tokens=False).ids
 
+    def encode_array(self, text: str) -> np.ndarray:
+        """Ids of ``text`` as ordinary text, without a Python list in between."""
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            return np.array(self.encode(text), np.uint32)
+
     def decode(self, ids: list[int]) -> str:
         return self.fast.decode_bytes(ids).decode("utf-8")
 

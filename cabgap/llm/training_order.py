@@ -58,6 +58,7 @@ def cut_sequences(docs: DataFrame, length: int, tokenizer_dir: str, count_only:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part = encoder(tokenizer_dir), TaskContext.get().partitionId()
         number, rest, owners, rows, ids_seen = 0, np.zeros(0, IDS), [], [], 0
+        end = np.array([END_OF_TEXT_ID], IDS)
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
@@ -67,11 +68,11 @@ def cut_sequences(docs: DataFrame, length: int, tokenizer_dir: str, count_only:
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = code.encode(text.as_py() or "")
+                ids = code.encode_array(text.as_py() or "")
                 if count_only:
                     ids_seen += len(ids) + 1
                     continue
-                rest = np.concatenate((rest, np.array([*ids, END_OF_TEXT_ID], IDS)))
+                rest = np.concatenate((rest, ids.astype(IDS), end))
                 owners.append(doc)
                 whole = len(rest) // length
                 for k in range(whole):
