@@ -39,7 +39,7 @@ class Encoder:
         try:
             if control:
                 return self.fast.encode(text, allowed_special="all")
-            return self.fast.encode_ordinary(text)
+            return self.fast.encode(text, disallowed_special=())
         except ValueError:
             slow = Tokenizer.from_file(self.path)
             slow.encode_special_tokens = not control
