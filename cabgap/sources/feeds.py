@@ -8,6 +8,8 @@ observation wherever the study counts rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +46,18 @@ def pickup_time(text) -> "F.Column":
     return F.coalesce(parse_vendor_time(text), parse_iso_time(text))
 
 
-def parse_pickups(trips: DataFrame) -> DataFrame:
+def parse_pickups(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Pickups with a readable pickup time and finite pickup coordinates.
 
-    The dropoff plays no part in demand, so it is not checked.
+    The dropoff plays no part in demand, so it is not checked. ``also`` names further
+    columns to keep.
     """
     return (trips
             .where(is_finite(F.col("pickup_lon")) & is_finite(F.col("pickup_lat")))
             .select("record_id", "fleet", "vehicle_id",
                     pickup_time(F.col("pickup_time")).alias("pickup_ts"),
                     F.col("pickup_lon").alias("lon"), F.col("pickup_lat").alias("lat"),
-                    "received_at")
+                    "received_at", *also)
             .where(F.col("pickup_ts").isNotNull()))
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 import helpers
-from cabgap.plans import feeds, lot_hours, lot_study, matching, quality, request_gap, stats, supply, temporal
+from cabgap.plans import feeds, lot_hours, lot_study, matching, planning, quality, request_gap, stats, supply, temporal
 
 CASES = [
     (feeds.parse_trips, feeds.VALID_TRIPS_SQL),
@@ -22,6 +22,9 @@ CASES = [
     (matching.nearest_lot_pings, matching.NEAREST_LOT_PINGS_SQL),
     (request_gap.ehail_street_gap_job, request_gap.EHAIL_STREET_GAP_SQL),
     (request_gap.wav_request_gap, request_gap.WAV_REQUEST_GAP_SQL),
+    (planning.trip_flows_job, planning.TRIP_FLOWS_SQL),
+    (planning.unmet_zones_job, planning.UNMET_ZONES_SQL),
+    (planning.unserved_request_taxis_job, planning.UNSERVED_REQUEST_TAXIS_SQL),
     (matching.project_lots, matching.PROJECT_LOTS_SQL),
     (matching.nearest_lot, matching.NEAREST_LOT_SQL),
     (matching.candidate_lots, matching.CANDIDATE_LOTS_SQL),
