@@ -125,3 +125,13 @@ def test_hot_cells_are_counted_from_the_grouped_points(spark, tmp_path):
     matched = match_nearest(spark.read.parquet(str(tmp_path / "points")), lots_xy, ["pid", "copy"], groups_per_task=7)
     assert len(matched.collect()) > 0
     assert helpers.executed_plan(matched).count("FileScan parquet") == 1
+
+
+def test_matching_makes_no_row_for_a_pair_of_point_and_lot(spark):
+    rows = [(k, k, [[square(k, k, 100)]]) for k in range(60)]
+    lots = spark.createDataFrame(rows, "bbl long, feature_no long, geometry array<array<array<array<double>>>>")
+    points = spark.createDataFrame([(k, *deg(50 + k / 100, 50)) for k in range(500)], "pid int, lon double, lat double")
+    matched = match_nearest(points, project_lots(lots), ["pid"])
+    assert {(r.bbl, r.distance_ft) for r in matched.collect()} == {(0, 0.0)}
+    plan = helpers.executed_plan(matched)
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
