@@ -3,10 +3,11 @@
 Strict patterns with their checks (number ranges, Luhn digits) give the base spans. Two
 loose generators propose anything shaped like an address or a long number, overlaps
 included. Gradient-boosted trees judge those that no strict pattern accepts, by format and
-context. They learn from a bounded sample. Its positives are strict matches rewritten in
-the ways that the strict patterns leave out: without a plus sign, with other separators,
-with "[at]". Its negatives are proposals whose shape tells that they are something else,
-such as dates, amounts and versions, and strict matches rewritten into such shapes.
+context. They learn from all texts. Positives are strict matches rewritten in the ways
+that the strict patterns leave out: without a plus sign, with other separators, with
+"[at]". Negatives are proposals whose shape tells that they are something else, such as
+dates, amounts and versions, and strict matches rewritten into such shapes. Examples with
+equal features are learned from as one with their number as its weight.
 The threshold of each generator is the lowest score that keeps the wanted precision on
 held-out proposals. Everything runs as DataFrame operations.
 
@@ -55,7 +56,7 @@ def _luhn(digits: Column) -> Column:
 
 
 def _features() -> Column:
-    """Format and context of a proposal, as a vector of numbers. Digits, letters and
+    """Format and context of a proposal, as an array of numbers. Digits, letters and
     length say nothing about an address and are the same for all of them."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -76,7 +77,7 @@ def _features() -> Column:
         "after_word": before.rlike(r"\p{L}\s*$"),
         "before_word": after.rlike(r"^\s*\p{L}"),
     }
-    return array_to_vector(F.array(*[F.coalesce(f.cast("double"), F.lit(0.0)) for f in features.values()]))
+    return F.array(*[F.coalesce(f.cast("double"), F.lit(0.0)) for f in features.values()])
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -180,27 +181,28 @@ def _made_up(spark: SparkSession, count: int = 80) -> DataFrame:
             .select("made.*", "before", "after"))
 
 
-def train(proposals: DataFrame, sample: int = 20_000,
-          precision: float = 0.9) -> tuple[GBTClassificationModel, dict[str, float]]:
-    """Boosted trees and the score threshold of each generator, from at most ``sample``
-    examples in the order of a hash, and some made-up ones, so that a model exists for any
-    texts. All forms of one match are on the same side of the split."""
+def training_examples(proposals: DataFrame) -> DataFrame:
+    """What all proposals teach: kind, features, label, held_out, and ``times``, the number of
+    examples that are equal in these. Some are made up, so that a model exists for any texts.
+    All forms of one match are on the same side of the split."""
     known = F.when(_strict(F.col("value")), _rewritten()).when(
         _something_else(), F.array(F.struct(F.lit(0.0).alias("label"), F.col("value"))))
-    def examples(given: DataFrame) -> DataFrame:
-        return (given.select("kind", F.xxhash64("value", "before", "after").alias("order"), "before", "after",
-                             F.explode(known).alias("form"))
-                .select("kind", "order", "before", "after", "form.*").where(~_strict(F.col("value"))))
-
-    rows = stored(examples(proposals).orderBy("order", "kind", "value").limit(sample)
-                  .unionByName(examples(_made_up(proposals.sparkSession))).coalesce(1), "proposals")
-    rows = rows.withColumn("features", _features())
-    held_out = F.pmod(F.col("order"), F.lit(4)) == 0
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(rows.where(~held_out))
-    scored = model.transform(rows.where(held_out)).select(
-        "kind", "label", F.round(vector_to_array("probability")[1], 2).alias("score"))
+    columns = ["kind", "value", "before", "after"]
+    held_out = F.pmod(F.xxhash64("value", "before", "after"), F.lit(4)) == 0
+    return (proposals.select(columns).unionByName(_made_up(proposals.sparkSession))
+            .select("kind", held_out.alias("held_out"), "before", "after", F.explode(known).alias("form"))
+            .select("kind", "held_out", "before", "after", "form.*").where(~_strict(F.col("value")))
+            .groupBy("kind", "held_out", "label", _features().alias("features")).agg(F.count("*").alias("times")))
+
+
+def train(proposals: DataFrame, precision: float = 0.9) -> tuple[GBTClassificationModel, dict[str, float]]:
+    """Boosted trees and the score threshold of each generator, from all proposals."""
+    rows = stored(training_examples(proposals), "examples").withColumn("features", array_to_vector("features"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="times").fit(rows.where("not held_out"))
+    scored = model.transform(rows.where("held_out")).select(
+        "kind", "label", "times", F.round(vector_to_array("probability")[1], 2).alias("score"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
-    levels = (scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    levels = (scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("times")).alias("right"), F.sum("times").alias("n"))
               .withColumn("share", F.sum("right").over(above) / F.sum("n").over(above)))
     limits = levels.where(F.col("share") >= precision).groupBy("kind").agg(F.min("score").alias("score")).collect()
     return model, {r.kind: max(0.5, r.score) for r in limits}
@@ -222,7 +224,8 @@ def find_personal_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     loose = spans.where(~F.col("kind").isin(BASE))
     model, limits = train(loose)
     limit = F.coalesce(*[F.when(F.col("kind") == k, F.lit(v)) for k, v in limits.items()], F.lit(2.0))
-    features = loose.where(~_strict(F.col("value"))).select("row", "kind", "start", "end", _features().alias("features"))
+    features = loose.where(~_strict(F.col("value"))).select("row", "kind", "start", "end",
+                                                              array_to_vector(_features()).alias("features"))
     chosen = chosen.unionByName(model.transform(features).where(vector_to_array("probability")[1] >= limit)
                                 .select("row", "kind", "start", "end"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cabgap.llm.personal_data import find_personal_data
+from cabgap.llm.personal_data import find_personal_data, training_examples
 
 
 def test_loose_forms_are_found_and_lookalikes_are_not(spark):
@@ -24,3 +24,11 @@ def test_loose_forms_are_found_without_examples_in_the_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = {r.doc_id: [r.text[s.start:s.end] for s in r.personal] for r in find_personal_data(docs).collect()}
     assert found == {0: ["(212) 555-0199"], 1: ["jane [at] example.org"], 2: [], 3: []}
+
+
+def test_the_model_learns_from_all_texts(spark):
+    count = 30_000
+    proposals = spark.range(count).selectExpr("'address_like' as kind", "concat('bolts@', id) as value",
+                                              "'buy ' as before", "' today' as after")
+    made_up = training_examples(proposals.limit(0)).agg({"times": "sum"}).first()[0]
+    assert training_examples(proposals).agg({"times": "sum"}).first()[0] == count + made_up
