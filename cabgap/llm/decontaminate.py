@@ -3,9 +3,9 @@
 Latent semantic retrieval with exact checks behind it:
 
 1. The words of the benchmark are weighted by their rarity over all documents.
-2. A randomised SVD of TF-IDF passages (all benchmark passages and a bounded sample from
-   the documents) gives a latent space. Each round multiplies the distributed passages
-   with a small dense matrix.
+2. A randomised SVD of the TF-IDF passages of all documents and the whole benchmark gives a
+   latent space. It needs only how often two words stand in one passage, which is counted
+   once. Each round multiplies these distributed counts with a small dense matrix.
 3. Documents are read in stretches. An inverted index names the passages that share enough
    telling words with a stretch to pass the last check; only these are searched there.
 4. Stretches are cut into half-overlapping windows. Windows whose latent vector is close to
@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +40,6 @@ STRETCH = 43 * BLOCK
 LEAST_TERMS = 3
 #: Benchmark passages that are held in memory at once; more are searched in turns.
 TURN = 20_000
-#: Rows of the latent space that tasks add up together.
-SLICE = 4096
 #: Bytes of texts, with punctuation as blanks.
 SPACED = bytes(32 if byte in b".,;:!?\"()" else byte for byte in range(256))
 
@@ -164,10 +161,40 @@ def _of_each_text(texts: DataFrame, make: Callable[[list[str]], Iterable], kind:
     return texts.select("text").mapInArrow(values, schema)
 
 
-def build_space(docs: DataFrame, benchmark: DataFrame, rank: int = 256, fit_passages: int = 1000,
-                common_share: float = 0.03, rarest: int = 8, rounds: int = 2) -> Space:
-    """Weights from all documents; the latent space from all of the benchmark and about
-    ``fit_passages`` windows of the documents. The driver holds the benchmark's vocabulary.
+def terms_together(texts: DataFrame, terms: dict[str, int]) -> DataFrame:
+    """How often two terms stand together in the passages of all texts, which are two blocks
+    each: low, high, times. Each occurrence of a term also stands with itself."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, found, so_far = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+            for text in batch.column(0).to_pylist():
+                words = words_of(text)
+                at = list(compress(range(len(words)), map(terms.__contains__, words)))
+                places.append(np.array(at, np.int64) // (2 * BLOCK) + so_far)
+                found.append(np.array([terms[words[k]] for k in at], np.int64))
+                so_far += len(words) // (2 * BLOCK) + 1
+            passage, term = np.concatenate(places), np.concatenate(found)
+            pairs = [term * len(terms) + term]
+            for apart in range(1, 2 * BLOCK):
+                same = np.flatnonzero(passage[apart:] == passage[:-apart])
+                if not len(same):
+                    break
+                one, other = term[same], term[same + apart]
+                pair = np.minimum(one, other) * len(terms) + np.maximum(one, other)
+                pairs += [pair, pair[one == other]]  # Equal terms stand together in both orders.
+            pair, times = np.unique(np.concatenate(pairs), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair // len(terms)), pa.array(pair % len(terms)), pa.array(times)],
+                                             ["low", "high", "times"])
+
+    return (texts.select("text").mapInArrow(count, "low bigint, high bigint, times bigint")
+            .groupBy("low", "high").agg(F.sum("times").alias("times")))
+
+
+def build_space(docs: DataFrame, benchmark: DataFrame, rank: int = 256, common_share: float = 0.03, rarest: int = 8,
+                rounds: int = 2) -> Space:
+    """Weights and latent space from all documents and the whole benchmark. Both count
+    equally for the space, however many documents there are. The driver holds the
+    benchmark's vocabulary.
 
     Words in more than ``common_share`` of the documents tell little and are left out,
     except for the ``rarest`` words of each item: a passage that leaked into very many
@@ -176,31 +203,18 @@ def build_space(docs: DataFrame, benchmark: DataFrame, rank: int = 256, fit_pass
     vocabulary = _of_each_text(benchmark, set, pa.string(), "word string").distinct().collect()
     numbers = {w: i for i, w in enumerate(sorted(row.word for row in vocabulary))}
     total = docs.count()
-    share = min(1.0, fit_passages / max(1, total))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents per term, and the terms of one random window of some documents."""
-        seen, passages = np.zeros(len(numbers), np.int64), []
-        vocabulary = set(numbers)
+        """Documents per term."""
+        seen, vocabulary = np.zeros(len(numbers), np.int64), set(numbers)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found = words_of(text)
-                known = vocabulary.intersection(found)
-                seen[[numbers[w] for w in known]] += 1
-                # The text itself decides, so that a repeated task picks the same.
-                draw = crc32((text or "").encode())
-                if known and draw < share * (1 << 32):
-                    at = draw % len(found)
-                    passages.append([numbers[w] for w in found[at:at + 2 * BLOCK] if w in numbers])
+                seen[[numbers[w] for w in vocabulary.intersection(words_of(text))]] += 1
         used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*used.tolist(), *[None] * len(passages)], pa.int32()),
-             pa.array([*seen[used].tolist(), *[None] * len(passages)], pa.int64()),
-             pa.array([*[None] * len(used), *passages], pa.list_(pa.int32()))], ["term", "n", "passage"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["term", "n"])
 
-    counted = stored(docs.select("text").mapInArrow(count, "term int, n bigint, passage array<int>"), "terms")
     frequency = np.zeros(len(numbers))
-    for term, n in counted.where("term is not null").groupBy("term").agg(F.sum("n")).collect():
+    for term, n in docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n")).collect():
         frequency[term] = n
 
     def rarest_of(words: list[str]) -> Iterable[int]:
@@ -210,46 +224,42 @@ def build_space(docs: DataFrame, benchmark: DataFrame, rank: int = 256, fit_pass
     keep = frequency <= max(1, common_share * total)
     for row in _of_each_text(benchmark, rarest_of, pa.int32(), "term int").distinct().collect():
         keep[row.term] = True
-    weights = np.where(keep, np.log((total + 1) / (frequency + 1)) + 1, 0).astype(np.float32)
+    weights = (np.log((total + 1) / (frequency[keep] + 1)) + 1).astype(np.float32)
+    terms = {w: i for i, w in enumerate(w for w, i in numbers.items() if keep[i])}
 
-    texts = _of_each_text(benchmark, lambda words: ([numbers[w] for w in words[at:at + 2 * BLOCK]]
-                                                    for at in range(0, len(words), BLOCK)),
-                          pa.list_(pa.int32()), "passage array<int>")
-    passages = stored(counted.where("passage is not null").select("passage").union(texts).coalesce(8), "passages")
-    vectors = _latent_space(passages, weights, min(rank, len(numbers)), rounds) * weights[:, None]
-    kept = np.flatnonzero(keep)
-    places = {int(k): i for i, k in enumerate(kept)}
-    return Space({w: places[i] for w, i in numbers.items() if i in places}, vectors[kept])
+    parts = [stored(terms_together(texts, terms), "together") for texts in (benchmark, docs)]
+    own, others = (part.agg(F.sum("times")).first()[0] or 0 for part in parts)
+    both = parts[0].unionByName(parts[1].withColumn("times", F.col("times") * (own / max(1, others))))
+    orders = F.array_distinct(F.array(F.struct(F.col("low").alias("term"), F.col("high").alias("other")),
+                                      F.struct(F.col("high").alias("term"), F.col("low").alias("other"))))
+    together = stored(both.select(F.explode(orders).alias("pair"), F.col("times").cast("float")).select("pair.*", "times")
+                      .repartition("term").sortWithinPartitions("term"), "together")
+    return Space(terms, _latent_space(together, weights, min(rank, len(terms)), rounds) * weights[:, None])
 
 
-def _latent_space(passages: DataFrame, weights: np.ndarray, rank: int, rounds: int) -> np.ndarray:
+def _latent_space(together: DataFrame, weights: np.ndarray, rank: int, rounds: int) -> np.ndarray:
     """Leading right singular vectors (terms by ``rank``) of the TF-IDF matrix A with one
-    row per passage, by subspace iteration from a random start. Tasks add up A'AQ, in
-    slices of its rows, so the driver gets one matrix as large as the result."""
+    row per passage, by subspace iteration from a random start. ``together`` has A'A before
+    weighting, sorted by term. Tasks make the rows of A'AQ, so the driver gets one matrix
+    about as large as the result."""
     q = np.linalg.qr(np.random.default_rng(7).standard_normal((len(weights), rank)))[0].astype(np.float32)
     for _ in range(rounds + 1):
-        shared = passages.sparkSession.sparkContext.broadcast(q)
+        shared = together.sparkSession.sparkContext.broadcast(q * weights[:, None])
 
         def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            table, out = shared.value * weights[:, None], np.zeros_like(shared.value)
             for batch in batches:
-                for terms in batch.column(0).to_pylist():
-                    if terms:
-                        np.add.at(out, terms, table[terms].sum(0))
-            out *= weights[:, None]
-            for at in range(0, len(out), SLICE):
-                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([out[at:at + SLICE].tobytes()])],
-                                                 ["at", "part"])
-
-        def add(parts: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["part"])
-            return pa.table({"at": parts["at"][:1], "part": pa.array([total.tobytes()])})
-
-        slices = (passages.mapInArrow(multiply, "at bigint, part binary").groupBy("at")
-                  .applyInArrow(add, "at bigint, part binary").collect())
-        product = np.concatenate([np.frombuffer(s.part, np.float32) for s in sorted(slices)]).reshape(q.shape)
+                if len(batch):
+                    term, other, times = (column.to_numpy() for column in batch.columns)
+                    first = np.flatnonzero(np.diff(term, prepend=-1))
+                    sums = np.add.reduceat(shared.value[other] * times[:, None], first)
+                    yield pa.RecordBatch.from_arrays([pa.array(term[first]), pa.array([row.tobytes() for row in sums])],
+                                                     ["term", "part"])
+
+        product = np.zeros_like(q)
+        for row in together.mapInArrow(multiply, "term bigint, part binary").collect():
+            product[row.term] += np.frombuffer(row.part, np.float32)
         shared.unpersist()
-        left, values, _ = np.linalg.svd(product, full_matrices=False)
+        left, values, _ = np.linalg.svd(product * weights[:, None], full_matrices=False)
         q = np.ascontiguousarray(left[:, values > 1e-6 * max(values[0], 1e-9)])
     return q
 
