lot_hours_refresh_check: find the touched months in one pass over the pings

Symptom: Finding the months to refresh read the trips six times and the pings more than three times, and shuffled every earlier ping by vehicle.
Evidence: On 0.11 GB of input this step read 11.4 million rows and wrote 95.5 MB of shuffle for three months; the whole run was stopped at its disk limit of 0.74 GB.
Fix: Late trips are taken out of the feed once, pings are reduced to vehicle and month before they meet the vehicles, and the few trips that span a whole month, with the pings under them, are written so that the labelling starts from small tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3148 -> 2416 s, shuffle 5.64 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.93 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 15600 -> 11386 s, shuffle 32.35 -> 27.63 GB, spill 0.15 -> 0.00 GB, read 32.01 -> 23.37 GB, longest task 64 -> 58 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 3151 -> 2774 s, shuffle 5.99 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.04 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -29,25 +29,44 @@ def touched_months(spark: SparkSession, data_dir: str, since: str) -> DataFrame:
     """Distinct yyyy-MM labels of months that rows received after ``since`` affect."""
     trips, pings = inputs(spark, data_dir, "taxi_trips", "gps_pings")
     cutoff = F.lit(since).cast("timestamp_ntz")
-    valid_trips = feeds.parse_trips(trips)
-    new_trips, old_trips = (valid_trips.where(F.col("received_at") > cutoff), valid_trips.where(F.col("received_at") <= cutoff))
+    key, run = list(VEHICLE_KEY), f"refresh-{uuid.uuid4().hex}"
+    # Late trips are few beside the feed, so they are taken out of it once.
+    late = write_and_read(spark, trips.where(F.col("received_at") > cutoff)
+                          .select("record_id", *key, "pickup_time", "dropoff_time", "received_at"), f"{run}/late_trips")
     # Each time counts on its own, whatever else is wrong with the row.
-    late = trips.where(F.col("received_at") > cutoff).select(
-        feeds.pickup_time(F.col("pickup_time")).alias("pickup_ts"), parse_vendor_time(F.col("dropoff_time")).alias("dropoff_ts"))
+    late_times = late.select(F.explode(F.array(feeds.pickup_time(F.col("pickup_time")),
+                                               parse_vendor_time(F.col("dropoff_time")))).alias("ts"))
+    new_trips, old_trips = feeds.parse_trips(late), feeds.parse_trips(trips).where(F.col("received_at") <= cutoff)
+    first_trip_keys = new_trips.select(*key).distinct().join(old_trips.select(*key).distinct(), key, "left_anti")
+    # A vehicle's pings are reduced to its months before they meet the vehicles.
     valid_pings = feeds.parse_pings(pings)
-    new_pings, old_pings = (valid_pings.where(F.col("received_at") > cutoff), valid_pings.where(F.col("received_at") <= cutoff))
+    ping_months = (valid_pings.where("received_at is not null")
+                   .select(*key, month_of("ts").alias("month"), (F.col("received_at") > cutoff).alias("is_new")).distinct()
+                   .join(first_trip_keys.withColumn("is_entering", F.lit(True)), key, "left")
+                   .where("is_new or is_entering").select("month"))
+    months = [late_times.where("ts is not null").select(month_of("ts").alias("month")), ping_months,
+              _newly_covered(spark, valid_pings.where(F.col("received_at") <= cutoff), old_trips, new_trips, run)
+              .select(month_of("ts").alias("month"))]
+    return reduce(DataFrame.unionByName, months).distinct()
+
+
+def _newly_covered(spark: SparkSession, old_pings: DataFrame, old_trips: DataFrame, new_trips: DataFrame,
+                   run: str) -> DataFrame:
+    """Old pings that were free and that a long new trip covers.
+
+    The first and last month of a trip are touched anyway, so labels are only compared
+    under the few trips that have a whole month between. These trips, and the pings between
+    the first and the last of their vehicle, are written: Spark then knows how few they are,
+    and the two labellings don't go back to the feeds for them.
+    """
     key = list(VEHICLE_KEY)
-    first_trip_keys = new_trips.select(*key).distinct().join(old_trips.select(*key).distinct(), key, "left_anti")
-    entering = old_pings.join(first_trip_keys, key, "left_semi").select("ts")
-    # The first and last month of a trip are touched anyway, so labels are only compared
-    # for vehicles with one of the few trips that have a whole month between.
-    long_trips = new_trips.where(F.trunc("dropoff_ts", "month") > F.add_months(F.trunc("pickup_ts", "month"), 1))
-    under_long = occupancy.label_occupancy(old_pings.join(long_trips.select(*key).distinct(), key, "left_semi"), long_trips)
-    covered = (occupancy.label_occupancy(under_long.where("occupied = 1").drop("occupied"), old_trips)
-               .where("occupied = 0").select("ts"))
-    times = reduce(DataFrame.unionByName, [late.select(F.col("pickup_ts").alias("ts")), late.select(F.col("dropoff_ts").alias("ts")),
-                                           new_pings.select("ts"), covered, entering])
-    return times.where("ts is not null").select(month_of("ts").alias("month")).distinct()
+    long_trips = write_and_read(spark, new_trips.where(
+        F.trunc("dropoff_ts", "month") > F.add_months(F.trunc("pickup_ts", "month"), 1)), f"{run}/long_trips")
+    spans = long_trips.groupBy(*key).agg(F.min("pickup_ts").alias("span_start"), F.max("dropoff_ts").alias("span_end"))
+    within = write_and_read(spark, old_pings.join(spans, key).where("ts between span_start and span_end")
+                            .select(*key, "ts"), f"{run}/pings_under_long_trips")
+    under_long = occupancy.label_occupancy(within, long_trips).where("occupied = 1").drop("occupied")
+    return occupancy.label_occupancy(under_long, old_trips.join(spans, key, "left_semi")).where("occupied = 0")
 
 
 def lot_hours_for_months(spark: SparkSession, data_dir: str, months: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from cabgap.functions.geo import wkt_number
 from cabgap.functions.timeparse import parse_app_time, parse_vendor_time
 from cabgap.plans import lot_hours, lot_study
 from cabgap.plans.common import month_of, write_table
-from cabgap.plans.refresh import refresh_months
+from cabgap.plans.refresh import refresh_months, touched_months
 from cabgap.sources.tables import SCHEMAS
 
 
@@ -70,6 +70,33 @@ def test_refresh_empties_a_month(spark, tmp_path):
     assert not list((tmp_path / "lot_hours").rglob("*.parquet"))
 
 
+def test_touched_months_read_the_pings_once(spark, tmp_path):
+    """Months of late rows, of labels that a long late trip changes, and of a vehicle's
+    pings before its first trip. Made-up rows."""
+    before, after = datetime(2015, 11, 1), datetime(2015, 12, 5)
+
+    def trip(vehicle, start, end, received):
+        return {"vehicle_id": vehicle, "fleet": "tpep", "vendor": "CMT", "pickup_time": start, "dropoff_time": end,
+                "received_at": received}
+
+    def ping(vehicle, time, received=before):
+        return {"vehicle_id": vehicle, "fleet": "tpep", "vendor": "CMT", "fix_time": time, "received_at": received}
+
+    trips = [trip("A", "04-05-2015 10:00:00", "04-05-2015 11:00:00", before),
+             trip("A", "02-10-2015 10:00:00", "05-10-2015 10:00:00", after),
+             trip("B", "12-02-2015 10:00:00", "12-02-2015 10:20:00", after),
+             trip("C", "01-02-2015 10:00:00", "unreadable", after)]
+    pings = [ping("A", "03-10-2015 10:00:00"), ping("A", "04-05-2015 10:30:00"), ping("A", "09-05-2015 10:30:00"),
+             ping("B", "06-10-2015 10:00:00"), ping("C", "07-10-2015 10:00:00"), ping(None, "08-10-2015 10:00:00", after),
+             ping("B", "10-10-2015 10:00:00", None)]
+    for name, rows in (("taxi_trips", trips), ("gps_pings", pings)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    months = touched_months(spark, str(tmp_path), "2015-12-01 00:00:00")
+    plan = months._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([line for line in plan if "FileScan" in line and "fix_time" in line]) == 1
+    assert sorted(r.month for r in months.collect()) == [f"2015-{m:02d}" for m in (1, 2, 3, 5, 6, 8, 12)]
+
+
 def test_exact_times_and_small_numbers(spark):
     times = spark.createDataFrame([("03-17-2015 10:02:30\n", "4/1/2015 3:53\n")], "a string, b string")
     assert tuple(times.select(parse_vendor_time(F.col("a")), parse_app_time(F.col("b"))).first()) == (None, None)
