lot_hours_refresh: parse the pings of the refreshed months once

Symptom: To recompute three months, the refresh parsed the whole ping feed twice and the whole trip feed four times, and it read the saved table twice before it wrote to it.
Evidence: On 0.11 GB of input, recomputing the months read 7.3 million rows, though only 0.5 million pings lie in them (seen in a run of lot_hours_refresh_check, which does the same refresh).
Fix: The months' pings and the trips that overlap them are written once, and labelling starts from these small tables. One count by fleet and month serves both the report and the search for emptied partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3874 -> 2815 s, shuffle 5.64 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 4.01 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 16266 -> 11012 s, shuffle 32.35 -> 27.63 GB, spill 0.15 -> 0.00 GB, read 32.40 -> 23.77 GB, longest task 62 -> 68 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 3105 -> 2620 s, shuffle 5.99 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 4.13 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -74,21 +74,25 @@ def lot_hours_for_months(spark: SparkSession, data_dir: str, months: DataFrame)
 
     Trips are restricted to those overlapping the months; a ping whose vehicle
     has valid trips only elsewhere is still free, so trip keys come from all trips.
+    Labelling goes through its pings and trips twice. Those of the months are few beside
+    the feeds, so they are parsed and written once, and labelled from there.
     """
     trips, pings = inputs(spark, data_dir, "taxi_trips", "gps_pings")
+    run = f"refresh-{uuid.uuid4().hex}"
     wanted = F.broadcast(months)
     valid_trips = feeds.parse_trips(trips)
     pk = feeds.parse_pickups(trips).withColumn("month", month_of("pickup_ts"))
     pk = pk.join(wanted, "month", "left_semi")
-    vp = feeds.parse_pings(pings).withColumn("month", month_of("ts")).join(wanted, "month", "left_semi")
+    vp = write_and_read(spark, feeds.parse_pings(pings).withColumn("month", month_of("ts")).join(wanted, "month", "left_semi")
+                        .select(*VEHICLE_KEY, "ts", "lon", "lat"), f"{run}/pings")
     starts = F.to_timestamp_ntz(F.concat(F.col("month"), F.lit("-01 00:00:00")))
     span = months.agg(F.min(starts).alias("m0"), F.max(F.add_months(starts, 1)).alias("m1"))
     # A superset of the trips overlapping the months is enough: a ping's label
     # depends only on the trips that contain it.
-    overlapping = (with_one_row(valid_trips, span)
-                   .where((F.col("pickup_ts") < F.col("m1")) & (F.col("dropoff_ts") >= F.col("m0")))
-                   .select(*VEHICLE_KEY, "pickup_ts", "dropoff_ts"))
-    labelled = occupancy.label_occupancy(vp.drop("month"), overlapping, keep_untracked=True)
+    overlapping = write_and_read(spark, with_one_row(valid_trips, span)
+                                 .where((F.col("pickup_ts") < F.col("m1")) & (F.col("dropoff_ts") >= F.col("m0")))
+                                 .select(*VEHICLE_KEY, "pickup_ts", "dropoff_ts"), f"{run}/trips")
+    labelled = occupancy.label_occupancy(vp, overlapping, keep_untracked=True)
     with_trips = valid_trips.select(*VEHICLE_KEY).distinct()
     labelled = labelled.join(with_trips, list(VEHICLE_KEY), "left_semi").withColumn(
         "occupied", F.coalesce(F.col("occupied"), F.lit(0)))
@@ -116,9 +120,9 @@ def refresh_months(spark: SparkSession, data_dir: str, table: str, since: str) -
     rows = lot_hours_for_months(spark, data_dir, months).withColumn("month", month_of("hour_ts"))
     new = write_and_read(spark, rows.select(*LOT_HOURS_COLUMNS, "month"), f"{run}/rows")
     saved = spark.read.schema(LOT_HOURS_TABLE).parquet(table)
-    before = write_and_read(spark, _by_month(saved, "rows_before"), f"{run}/before")
     parts = ["fleet", "month"]
-    emptied = (saved.select(*parts).distinct().join(months, "month", "left_semi")
+    saved_parts = write_and_read(spark, saved.groupBy(*parts).agg(F.count(F.lit(1)).alias("rows_before")), f"{run}/before")
+    emptied = (saved_parts.select(*parts).join(months, "month", "left_semi")
                .join(new.select(*parts).distinct(), parts, "left_anti").collect())
     (new.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(table))
@@ -128,6 +132,7 @@ def refresh_months(spark: SparkSession, data_dir: str, table: str, since: str) -
         (new.drop(*parts).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
          .partitionBy("bbl").parquet(f"{table}/fleet={part.fleet}/month={part.month}"))
+    before = saved_parts.groupBy("month").agg(F.sum("rows_before").alias("rows_before"))
     after = _by_month(spark.read.schema(LOT_HOURS_TABLE).parquet(table), "rows_after")
     outcome = (F.when(F.col("touched").isNull(), "kept").when(F.col("rows_before") == 0, "added")
                .when(F.col("rows_after") == 0, "removed").otherwise("rewritten"))

@@ -11,7 +11,7 @@ from cabgap.functions.geo import wkt_number
 from cabgap.functions.timeparse import parse_app_time, parse_vendor_time
 from cabgap.plans import lot_hours, lot_study
 from cabgap.plans.common import month_of, write_table
-from cabgap.plans.refresh import refresh_months, touched_months
+from cabgap.plans.refresh import lot_hours_for_months, refresh_months, touched_months
 from cabgap.sources.tables import SCHEMAS
 
 
@@ -97,6 +97,17 @@ def test_touched_months_read_the_pings_once(spark, tmp_path):
     assert sorted(r.month for r in months.collect()) == [f"2015-{m:02d}" for m in (1, 2, 3, 5, 6, 8, 12)]
 
 
+def test_refreshed_months_are_labelled_from_their_own_rows(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    months = spark.createDataFrame([("2015-03",), ("2015-11",)], "month string")
+    rows = lot_hours_for_months(spark, data, months)
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "FileScan" in line and "fix_time" in line]
+    whole = lot_hours.lot_hours_from_feeds(spark, data).withColumn("month", month_of("hour_ts"))
+    want = whole.join(months, "month", "left_semi").select(*rows.columns)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, want.collect())) != []
+
+
 def test_exact_times_and_small_numbers(spark):
     times = spark.createDataFrame([("03-17-2015 10:02:30\n", "4/1/2015 3:53\n")], "a string, b string")
     assert tuple(times.select(parse_vendor_time(F.col("a")), parse_app_time(F.col("b"))).first()) == (None, None)
