lot_scorecard: match points to lots once for ratios and supply

Symptom: The scorecard shuffled five times its input, and matched every pickup and free ping to its lot twice.
Evidence: On 0.11 GB of input it wrote 556 MB of shuffle and read 816 MB. Ratios and supply use different columns of the lot hours, so Spark shared the points before the match, but repeated the match and the count of hours.
Fix: The lot hours are saved once and both measures start from that table, or from the one that the setting cabgap.lot_hours.table names.
Effect: at 1 GB of input CPU 2085 -> 1591 s, shuffle 4.42 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.13 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11198 -> 7665 s, shuffle 25.02 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.59 GB, longest task 71 -> 58 s, peak JVM execution memory of a task 512 -> 470 MB; with hot keys, at 1 GB of input CPU 2088 -> 1585 s, shuffle 4.41 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.12 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,13 +6,15 @@ lot supply, so inputs are bounded by the lot map rather than by the feeds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgap.functions.geo import multipolygon_wkt
 from cabgap.operators import lots as L
 from cabgap.operators import metrics
-from cabgap.plans.common import export_csv, inputs, write_and_read
+from cabgap.plans.common import export_csv, inputs, write_and_read, write_table
 from cabgap.plans.lot_hours import (LOT_HOURS_CTES, WAV_LOT_METRICS_SQL, lot_hours,
                                     lot_metrics_rows, total_metrics, wav_lot_metrics)
 from cabgap.session import output_path
@@ -46,8 +48,8 @@ def enrich_lots(spark: SparkSession, data_dir: str, hours_table: str | None = No
         "land_use_desc", "lot_area", "bldg_area")
 
 
-def lot_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.lot_supply(lot_hours(spark, data_dir))
+def lot_supply(spark: SparkSession, data_dir: str, hours_table: str | None = None) -> DataFrame:
+    return metrics.lot_supply(lot_hours(spark, data_dir, hours_table=hours_table))
 
 
 def log_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +126,16 @@ def distinct_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lot_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per lot present in every segment: free minutes and unmet ratio of each."""
-    m = lot_metrics_rows(spark, data_dir)
+    """Per lot present in every segment: free minutes and unmet ratio of each.
+
+    Ratios and supply need different columns of lot_hours, so Spark would match the points
+    and count the hours for each. Both start from one saved table instead.
+    """
+    table = spark.conf.get("cabgap.lot_hours.table", None)
+    if not table:
+        table = output_path(spark, f"lot_scorecard/{uuid.uuid4().hex}/lot_hours")
+        write_table(lot_hours(spark, data_dir), table)
+    m = lot_metrics_rows(spark, data_dir, hours_table=table)
     seg = F.col("segment")
     wide = m.groupBy("bbl").agg(
         F.count_if(seg == "tpep").alias("has_t"), F.count_if(seg == "lpep").alias("has_l"),
@@ -134,7 +144,7 @@ def lot_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(seg == "lpep", F.col("unmet_ratio"))).alias("lpep_ratio"),
         F.max(F.when(seg == "total", F.col("unmet_ratio"))).alias("total_ratio"))
     wide = wide.where((F.col("has_t") > 0) & (F.col("has_l") > 0) & (F.col("has_all") > 0))
-    out = (wide.join(lot_supply(spark, data_dir), "bbl", "inner")
+    out = (wide.join(lot_supply(spark, data_dir, hours_table=table), "bbl", "inner")
            .join(lot_dimension(spark, data_dir).select("bbl", "borough"), "bbl", "inner"))
     return out.select("bbl", "borough", "tpep_free", "lpep_free", "total_free", "tpep_ratio",
                       "lpep_ratio", "total_ratio")

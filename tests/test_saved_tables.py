@@ -108,6 +108,20 @@ def test_refreshed_months_are_labelled_from_their_own_rows(spark, data_root):
     assert sorted(map(str, rows.collect())) == sorted(map(str, want.collect())) != []
 
 
+def test_scorecard_matches_points_to_lots_once(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    scorecard = lot_study.lot_scorecard(spark, data)
+    # The match is behind the saved lot hours, and not repeated for ratios and supply.
+    assert "MapInArrow" not in scorecard._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(map(str, scorecard.collect()))
+    lot_hours.lot_hours_job(spark, data, out=str(tmp_path / "lot_hours"))
+    spark.conf.set("cabgap.lot_hours.table", str(tmp_path / "lot_hours"))
+    try:
+        assert sorted(map(str, lot_study.lot_scorecard(spark, data).collect())) == rows != []
+    finally:
+        spark.conf.unset("cabgap.lot_hours.table")
+
+
 def test_exact_times_and_small_numbers(spark):
     times = spark.createDataFrame([("03-17-2015 10:02:30\n", "4/1/2015 3:53\n")], "a string, b string")
     assert tuple(times.select(parse_vendor_time(F.col("a")), parse_app_time(F.col("b"))).first()) == (None, None)
